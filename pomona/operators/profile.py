@@ -49,12 +49,12 @@ def label_counts(files: DataFrame) -> DataFrame:
 def label_balance(files: DataFrame) -> DataFrame:
     """``label, n_files, mean_files``: the data behind the class-balance chart.
 
-    The mean over labels is a one-row aggregate of the per-label counts, joined
-    back by broadcast (its size is one row by construction).
+    The mean over labels is a scalar subquery over the per-label counts, so the
+    label table is never gathered into one task.
     """
     counts = label_counts(files)
-    mean = counts.agg(F.avg("n_files").alias("mean_files"))
-    return counts.crossJoin(F.broadcast(mean))
+    mean = counts.select(F.avg("n_files")).scalar()
+    return counts.select("label", "n_files", mean.alias("mean_files"))
 
 
 def largest_labels(files: DataFrame, n: int = 10) -> DataFrame:
@@ -155,15 +155,11 @@ def heavy_labels(files: DataFrame, min_share: float = 0.05) -> DataFrame:
     global count; the labels above the share are kept.
     """
     counts = label_counts(files)
-    total = files.agg(F.count("*").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n_files") >= F.lit(min_share) * F.col("_n"))
-        .select(
-            "label",
-            F.col("n_files").alias("n_files_approx"),
-            (F.col("n_files") / F.col("_n")).alias("share_approx"),
-        )
+    total = counts.select(F.sum("n_files")).scalar()
+    return counts.where(F.col("n_files") >= F.lit(min_share) * total).select(
+        "label",
+        F.col("n_files").alias("n_files_approx"),
+        (F.col("n_files") / total).alias("share_approx"),
     )
 
 

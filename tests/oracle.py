@@ -22,7 +22,7 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -49,7 +49,7 @@ def rows(df_like, digits: int = 9) -> list:
         pdf = df_like
     out = []
     for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(v if not (isinstance(v, float) and pd.isna(v) and False) else None, digits) for v in rec))
+        out.append(tuple(_norm(v, digits) for v in rec))
     return sorted(out, key=repr)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pomona.functions.paths import label_from_path
 from pomona.operators import listing as L
 from pomona.operators import profile as P
+from pomona.session import fresh_path
 from pomona.sources.tables import read_listing
 
 #: Root of the listed collection, as written in the listing's paths.
@@ -113,3 +114,15 @@ def approx_distinct_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_labels_approx(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
     """Labels holding at least ``min_share`` of the image files."""
     return P.heavy_labels(_image_files(spark, tables_dir), min_share)
+
+
+def write_content_index(files_with_content: DataFrame, out: str) -> DataFrame:
+    """Write the per-file SHA-256 index as a Parquet table and return it as read back."""
+    P.content_index(files_with_content).write.mode("overwrite").parquet(out)
+    return files_with_content.sparkSession.read.parquet(out)
+
+
+def content_hash_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Index every image file by a SHA-256 of its bytes, stored as Parquet."""
+    out = out or fresh_path(spark, "content-index")
+    return write_content_index(_image_files(spark, tables_dir, with_content=True), out)

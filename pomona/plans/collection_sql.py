@@ -98,3 +98,9 @@ SELECT label, count(*)::BIGINT AS n_files, sum(length)::BIGINT AS total_bytes,
        min(length) AS min_bytes, max(length) AS max_bytes
 FROM img GROUP BY label
 """
+
+LABEL_NAME_VARIANTS_SQL = _IMAGE_FILES + """
+SELECT lower(trim(nfc_normalize(label), ' ')) AS label_key,
+       list_sort(list_distinct(list(label))) AS variants, count(*)::BIGINT AS n_files
+FROM img GROUP BY 1 HAVING count(DISTINCT label) >= 2
+"""

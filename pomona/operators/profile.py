@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pomona.functions.paths import extension, label_from_path
 from pomona.operators.listing import content_digest
+from pomona.session import ship_package
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -183,6 +184,7 @@ def label_variants(files: DataFrame) -> DataFrame:
     Files are first counted per label (a hash aggregate), so the Python key
     function runs once per distinct label, never per file.
     """
+    ship_package(files.sparkSession)
     counts = label_counts(files)
     keyed = counts.withColumn("label_key", label_key("label"))
     return (

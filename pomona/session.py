@@ -54,3 +54,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pomona`` importable in executor Python workers (once per application).
+
+    Operators that run Python UDFs call this before planning.  The package's
+    sources are zipped on the driver and registered with ``addPyFile``, which is
+    how Spark distributes Python code to executors, exactly like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import pomona
+
+    pkg_dir = os.path.dirname(os.path.abspath(pomona.__file__))
+    parent = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pomona-code-"), "pomona.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

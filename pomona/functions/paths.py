@@ -80,3 +80,13 @@ def relocate(path: Column | str, from_root: str, to_root: str) -> Column:
         p.startswith(src + "/") | (p == F.lit(src)),
         F.concat(F.lit(dst), p.substr(F.lit(len(src) + 1), F.lit(1 << 30))),
     ).otherwise(p)
+
+
+def as_file_uri(location: str) -> str:
+    """A folder as Spark's file listing writes it: ``/a/b`` and ``file:///a/b`` become ``file:/a/b``."""
+    loc = location.rstrip("/")
+    if loc.startswith("/"):
+        return "file:" + loc
+    if loc.startswith("file:///"):
+        return "file:/" + loc[len("file:///"):]
+    return loc

@@ -184,3 +184,37 @@ def decodable_label_counts(images: DataFrame, image: str = "image") -> DataFrame
         .groupBy("label")
         .agg(F.count("*").alias("n_images"))
     )
+
+
+def pixel_rows(images: DataFrame, image: str = "image") -> DataFrame:
+    """``path, height, width, n_channels, rgb`` for each decodable row of an image scan.
+
+    ``images`` carries a ``path`` column (as from ``plans.extraction.labelled_images``).
+    """
+    ship_package(images.sparkSession)
+    c = F.col(image)
+    return images.where(c["height"] > 0).select(
+        "path",
+        c["height"].alias("height"),
+        c["width"].alias("width"),
+        c["nChannels"].alias("n_channels"),
+        rgb_udf(_pixels_struct(image)).alias("rgb"),
+    )
+
+
+def _model_tensor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    from pomona.functions.pixels import model_input
+
+    for part in batches:
+        yield pd.Series([model_input(d, int(h), int(w), int(c)).reshape(-1) for d, h, w, c in _rows(part)], dtype=object)
+
+
+model_tensor_udf = F.pandas_udf(_model_tensor, T.ArrayType(T.FloatType()))
+
+
+def model_input_rows(images: DataFrame, image: str = "image") -> DataFrame:
+    """``path, tensor``: RGB, stretched to 224 x 224, scaled to [-1, 1], flattened."""
+    ship_package(images.sparkSession)
+    return images.where(F.col(image)["height"] > 0).select(
+        "path", model_tensor_udf(_pixels_struct(image)).alias("tensor")
+    )

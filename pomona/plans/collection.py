@@ -126,3 +126,17 @@ def content_hash_index(spark: SparkSession, tables_dir: str, out: str | None = N
     """Index every image file by a SHA-256 of its bytes, stored as Parquet."""
     out = out or fresh_path(spark, "content-index")
     return write_content_index(_image_files(spark, tables_dir, with_content=True), out)
+
+
+def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each listed path's current bytes as a real folder tree, then scan it.
+
+    The fresh staging folder stands for the collection root (it is named like
+    it, so files directly inside get the root's name as label); the scan is the
+    extraction job's recursive ``*.jpg`` scan.
+    """
+    from pomona.plans.extraction import stage_and_scan
+
+    stage = fresh_path(spark, "staged-tree") + "/" + COLLECTION_ROOT.rstrip("/").rsplit("/", 1)[-1]
+    current = L.current_rows(read_listing(spark, tables_dir))
+    return stage_and_scan(spark, current, COLLECTION_ROOT, stage)

@@ -104,3 +104,7 @@ SELECT lower(trim(nfc_normalize(label), ' ')) AS label_key,
        list_sort(list_distinct(list(label))) AS variants, count(*)::BIGINT AS n_files
 FROM img GROUP BY 1 HAVING count(DISTINCT label) >= 2
 """
+
+STAGE_AND_SCAN_IMAGE_TREE_SQL = _IMAGE_FILES + """
+SELECT substr(path, 25) AS rel_path, label, length, content FROM img
+"""

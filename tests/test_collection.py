@@ -22,6 +22,7 @@ CASES = [
     (C.folder_size_report, S.FOLDER_SIZE_REPORT_SQL),
     (C.content_hash_index, S.CONTENT_HASH_INDEX_SQL),
     (C.label_name_variants, S.LABEL_NAME_VARIANTS_SQL),
+    (C.stage_and_scan_image_tree, S.STAGE_AND_SCAN_IMAGE_TREE_SQL),
 ]
 
 

@@ -95,3 +95,22 @@ def materialize_listing(current: DataFrame, listing_root: str, target_root: str)
     return staged.mapInPandas(write, "n_files long, n_bytes long").agg(
         F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
     )
+
+
+def decode_bytes(spark: SparkSession, rows: DataFrame, listing_root: str, stage_root: str) -> DataFrame:
+    """Decode ``path, content`` rows with Spark's image reader: ``path, label, image``.
+
+    The reader decodes files, so the bytes are first written below
+    ``stage_root`` (one file per row, at the path relative to ``listing_root``)
+    and read back; paths are mapped back to ``listing_root``.  Use it for bytes
+    that arrive in a table or a stream rather than as files.
+    """
+    from pomona.functions.paths import as_file_uri, label_from_path, origin_to_path, relocate
+
+    written = materialize_listing(rows, listing_root, stage_root).first()
+    schema = "path string, label string, image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>"
+    if not written or not written["n_files"]:
+        return spark.createDataFrame([], schema)
+    images = scan_images(spark, stage_root, glob=None)
+    path = relocate(origin_to_path(F.col("image.origin")), as_file_uri(stage_root), listing_root)
+    return images.select(path.alias("path"), label_from_path(path).alias("label"), "image")

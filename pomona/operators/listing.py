@@ -26,6 +26,10 @@ from pomona.functions.paths import has_hidden_part, label_from_path, matches_ima
 
 LISTING_COLUMNS = ("path", "modification_time", "length", "content")
 
+# File lengths stay below 2^40 bytes (1 TiB), which leaves room to pack a
+# length under a microsecond timestamp in one exact decimal.
+_LENGTH_SPAN = 1 << 40
+
 
 def content_digest(content: Column | str = "content") -> Column:
     """SHA-256 of the bytes as a 32-byte binary: the identity used for byte equality."""
@@ -57,14 +61,23 @@ def current_metadata(listing: DataFrame) -> DataFrame:
     latest time but differ in length, the byte comparison is needed; only those
     paths are re-read with content (a tiny metadata job decides whether any exist).
     """
-    meta = listing.select("path", "modification_time", "length")
-    per_time = meta.groupBy("path", "modification_time").agg(
-        F.min("length").alias("_lo"), F.max("length").alias("_hi")
-    )
-    per_path = per_time.groupBy("path").agg(
-        F.max("modification_time").alias("modification_time"),
-        F.max_by("_lo", "modification_time").alias("_lo"),
-        F.max_by("_hi", "modification_time").alias("_hi"),
+    # One hash aggregate per path (map-side partial aggregation, one shuffle):
+    # time and length are packed into one exact decimal key, micros * 2^40 +
+    # length, whose max is the latest time with its largest length; a second key
+    # with the length mirrored gives the smallest length at that same time.
+    span = F.lit(_LENGTH_SPAN).cast("decimal(38,0)")
+    micros = F.unix_micros("modification_time").cast("decimal(38,0)")
+    length = F.col("length").cast("decimal(38,0)")
+    high = micros * span + length
+    low = micros * span + (span - 1 - length)
+    keys = listing.groupBy("path").agg(F.max(high).alias("_hi_key"), F.max(low).alias("_lo_key"))
+    hi_rem = F.pmod(F.col("_hi_key"), span)
+    lo_rem = F.pmod(F.col("_lo_key"), span)
+    per_path = keys.select(
+        "path",
+        F.timestamp_micros(((F.col("_hi_key") - hi_rem) / span).cast("long")).alias("modification_time"),
+        hi_rem.cast("long").alias("_hi"),
+        (span - 1 - lo_rem).cast("long").alias("_lo"),
     )
     settled = per_path.where(F.col("_lo") == F.col("_hi")).select(
         "path", "modification_time", F.col("_hi").alias("length")

@@ -218,3 +218,96 @@ def model_input_rows(images: DataFrame, image: str = "image") -> DataFrame:
     return images.where(F.col(image)["height"] > 0).select(
         "path", model_tensor_udf(_pixels_struct(image)).alias("tensor")
     )
+
+
+def _dhash(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    from pomona.functions.pixels import resize_weights
+
+    for part in batches:
+        out = []
+        for d, h, w, c in _rows(part):
+            rgb = to_rgb(d, int(h), int(w), int(c)).astype(np.float64)
+            grey = rgb @ np.array([0.299, 0.587, 0.114])
+            small = resize_weights(int(h), 8) @ grey @ resize_weights(int(w), 9).T
+            bits = (small[:, 1:] > small[:, :-1]).reshape(-1)
+            value = 0
+            for b in bits:
+                value = (value << 1) | int(b)
+            out.append(value - (1 << 64) if value >= (1 << 63) else value)
+        yield pd.Series(out, dtype="int64")
+
+
+dhash_udf = F.pandas_udf(_dhash, T.LongType())
+
+
+def difference_hash(images: DataFrame, image: str = "image") -> DataFrame:
+    """``path, label, dhash``: a 64-bit difference hash of each decodable image.
+
+    The grey image is shrunk to 9 x 8 and each bit says whether a cell is
+    brighter than its left neighbour, so re-encoding, resizing and mild noise
+    leave most bits unchanged.
+    """
+    ship_package(images.sparkSession)
+    return images.where(F.col(image)["height"] > 0).select(
+        "path", "label", dhash_udf(_pixels_struct(image)).alias("dhash")
+    )
+
+
+def _hamming(a: F.Column, b: F.Column) -> F.Column:
+    return F.bit_count(a.bitwiseXOR(b))
+
+
+def perceptual_groups(hashes: DataFrame, max_distance: int = 3, max_rounds: int = 30) -> DataFrame:
+    """Group images whose difference hashes are within ``max_distance`` bits.
+
+    Candidate matches come from band buckets: the 64 bits are cut into
+    ``max_distance + 1`` bands, and two hashes that close agree exactly on at
+    least one band (pigeonhole).  Each bucket member is checked against the
+    bucket's first path only (a star, linear in the bucket size, so a crowded
+    bucket never produces all pairs), and the verified links are closed
+    transitively by min-label propagation (checkpointed every round).
+    Returns ``path, label, dhash, group_id, group_size`` for groups of two or more.
+    """
+    from pyspark.sql import Window
+
+    from pomona.session import cut_lineage
+
+    n_bands = max_distance + 1
+    width = -(-64 // n_bands)
+    bands = []
+    for i in range(n_bands):
+        lo = i * width
+        hi = min(64, lo + width)
+        mask = (1 << (hi - lo)) - 1
+        bands.append(F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("dhash", lo).bitwiseAND(F.lit(mask)).alias("value")))
+    keyed = hashes.select("path", "dhash", F.explode(F.array(*bands)).alias("b")).select(
+        "path", "dhash", F.col("b.band").alias("band"), F.col("b.value").alias("value")
+    )
+    reps = keyed.groupBy("band", "value").agg(
+        F.min("path").alias("rep"), F.min_by("dhash", "path").alias("rep_hash"), F.count("*").alias("_n")
+    ).where(F.col("_n") >= 2)
+    links = (
+        keyed.join(reps, ["band", "value"])
+        .where((F.col("path") != F.col("rep")) & (_hamming(F.col("dhash"), F.col("rep_hash")) <= max_distance))
+        .select(F.col("path").alias("a"), F.col("rep").alias("b"))
+        .distinct()
+    )
+    edges = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = cut_lineage(edges.select(F.col("a").alias("path")).distinct().withColumn("group_id", F.col("path")))
+    for _ in range(max_rounds):
+        proposed = edges.join(labels.withColumnRenamed("path", "b"), "b").select(
+            F.col("a").alias("path"), F.col("group_id").alias("cand")
+        )
+        updated = cut_lineage(
+            labels.join(proposed, "path", "left").groupBy("path").agg(
+                F.least(F.min("group_id"), F.coalesce(F.min("cand"), F.min("group_id"))).alias("group_id")
+            )
+        )
+        changed = updated.join(labels.withColumnRenamed("group_id", "_old"), "path").where(
+            F.col("group_id") != F.col("_old")
+        ).limit(1).count()
+        labels = updated
+        if changed == 0:
+            break
+    sized = labels.withColumn("group_size", F.count("*").over(Window.partitionBy("group_id")))
+    return hashes.join(sized, "path").select("path", "label", "dhash", "group_id", "group_size")

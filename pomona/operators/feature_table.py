@@ -41,23 +41,37 @@ def as_vectors(features: DataFrame) -> DataFrame:
     return features.select("path", "label", to_vector("features").alias("features"))
 
 
+def array_digest(col: str = "features") -> F.Column:
+    """A 96-bit fingerprint of an array's value (two independent hashes).
+
+    Spark's hashes treat NaN as one value and -0.0 as 0.0, matching equality;
+    null and empty arrays differ through the null flag and the size.
+    """
+    c = F.col(col)
+    return F.struct(F.xxhash64(c.isNull(), F.size(c), c).alias("h1"), F.hash(F.size(c), c).alias("h2"))
+
+
 def conflicts(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Paths stored with two or more distinct embeddings, and how far apart they are.
 
-    Distinct arrays are found by grouping on ``(path, features)`` (Spark's grouping
-    treats NaN as equal to NaN and null as equal to null).  The largest element
-    difference over pairs of valid arrays equals, per position, the spread
-    ``max - min`` across them, so a vector max/min summary answers it without
-    forming pairs.
+    Distinct values are counted on a 96-bit fingerprint computed where the rows
+    are read, so the shuffle over the whole table moves ``(path, fingerprint)``
+    only.  The arrays themselves are re-read just for the conflicting paths: the
+    largest element difference over pairs of valid arrays equals, per position,
+    the spread ``max - min`` across them, which a vector max/min summary gives
+    without forming pairs.
     """
-    distinct = features.groupBy("path", "features").agg(F.count("*").alias("_n"))
-    per_path = distinct.groupBy("path").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-    ).where(F.col("n_distinct") >= 2)
+    keyed = features.select("path", array_digest().alias("_d"))
+    per_path = (
+        keyed.groupBy("path")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("_d").alias("n_distinct"))
+        .where(F.col("n_distinct") >= 2)
+    )
     spread = (
-        distinct.join(per_path.select("path"), "path", "left_semi")
+        features.join(per_path.select("path"), "path", "left_semi")
         .where(is_valid_embedding("features", dim))
+        .withColumn("_d", array_digest())
+        .dropDuplicates(["path", "_d"])
         .groupBy("path")
         .agg(
             F.count("*").alias("_k"),

@@ -90,19 +90,57 @@ def current_metadata(listing: DataFrame) -> DataFrame:
     return settled.unionByName(resolved)
 
 
+def current_digests(listing: DataFrame) -> DataFrame:
+    """One row per path: ``path, modification_time, length, content_sha256`` of its current version.
+
+    The bytes are hashed where they are read; the shuffles carry the 64-hex
+    digest, never the file.  Only paths whose latest time holds two different
+    contents are re-read to compare the bytes themselves.
+    """
+    keyed = listing.select("path", "modification_time", "length", F.sha2("content", 256).alias("content_sha256"))
+    per_time = keyed.groupBy("path", "modification_time").agg(
+        F.min("content_sha256").alias("_d_lo"),
+        F.max(F.struct("content_sha256", "length")).alias("_top"),
+    )
+    per_path = per_time.groupBy("path").agg(
+        F.max_by(F.struct("modification_time", "_d_lo", "_top"), "modification_time").alias("_r")
+    ).select(
+        "path",
+        F.col("_r.modification_time").alias("modification_time"),
+        F.col("_r._d_lo").alias("_d_lo"),
+        F.col("_r._top.content_sha256").alias("content_sha256"),
+        F.col("_r._top.length").alias("length"),
+    )
+    settled = per_path.where(F.col("_d_lo") == F.col("content_sha256")).drop("_d_lo")
+    ambiguous = per_path.where(F.col("_d_lo") != F.col("content_sha256")).select("path", "modification_time")
+    if ambiguous.isEmpty():
+        return settled
+    tied_rows = listing.join(ambiguous, ["path", "modification_time"], "left_semi")
+    resolved = current_rows(tied_rows).select(
+        "path", "modification_time", "length", F.sha2("content", 256).alias("content_sha256")
+    )
+    return settled.unionByName(resolved)
+
+
 def image_name_rule(path: Column | str, root: str) -> Column:
     """The path half of the image-file rule: ``*.jpg`` and nothing hidden."""
     return matches_image_name(path) & ~has_hidden_part(path, root)
 
 
-def image_files(listing: DataFrame, root: str, with_content: bool = False) -> DataFrame:
+def image_files(listing: DataFrame, root: str, with_content: bool | str = False) -> DataFrame:
     """Current rows of the image files, one per path.
 
     ``with_content=False`` gives ``path, modification_time, length`` without
-    reading the bytes; ``with_content=True`` adds ``content``.
+    reading the bytes; ``"digest"`` adds ``content_sha256`` (bytes hashed where
+    read, never shuffled); ``True`` adds ``content`` itself.
     """
     named = listing.where(image_name_rule("path", root))
-    cur = current_rows(named) if with_content else current_metadata(named)
+    if with_content == "digest":
+        cur = current_digests(named)
+    elif with_content:
+        cur = current_rows(named)
+    else:
+        cur = current_metadata(named)
     return cur.where(F.col("length") > 0)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions.paths import extension, label_from_path
-from pomona.operators.listing import content_digest
 from pomona.session import ship_package
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -105,28 +104,23 @@ def folder_sizes(files: DataFrame) -> DataFrame:
     )
 
 
-def content_index(files_with_content: DataFrame) -> DataFrame:
-    """``path, label, length, content_sha256, modification_time`` per image file."""
-    return files_with_content.select(
-        "path",
-        label_from_path("path").alias("label"),
-        "length",
-        F.sha2("content", 256).alias("content_sha256"),
-        "modification_time",
+def content_index(files: DataFrame) -> DataFrame:
+    """``path, label, length, content_sha256, modification_time`` per image file.
+
+    ``files`` carries ``content_sha256`` (see ``listing.image_files(..., "digest")``).
+    """
+    return files.select(
+        "path", label_from_path("path").alias("label"), "length", "content_sha256", "modification_time"
     )
 
 
-def content_duplicates(files_with_content: DataFrame) -> DataFrame:
+def content_duplicates(files: DataFrame) -> DataFrame:
     """Contents stored under two or more paths: ``content_sha256, n_paths, labels``.
 
-    The digest is computed where the bytes are read; the shuffle keyed by digest
-    moves 64 hex characters and the path per file.  ``labels`` is sorted bytewise.
+    Grouping is on the SHA-256 digest, so the shuffle moves 64 hex characters
+    and the path per file.  ``labels`` is sorted bytewise.
     """
-    keyed = files_with_content.select(
-        F.sha2("content", 256).alias("content_sha256"),
-        "path",
-        label_from_path("path").alias("label"),
-    )
+    keyed = files.select("content_sha256", "path", label_from_path("path").alias("label"))
     return (
         keyed.groupBy("content_sha256")
         .agg(
@@ -137,15 +131,13 @@ def content_duplicates(files_with_content: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_contents(files_with_content: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_contents(files: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct contents, in fixed memory per task.
 
-    The sketch runs over the 32-byte SHA-256 digest of each file; ``rsd`` is the
-    relative standard deviation (0.005 keeps the error well under 2%).
+    The sketch runs over each file's SHA-256 digest; ``rsd`` is the relative
+    standard deviation (0.005 keeps the error well under 2%).
     """
-    return files_with_content.agg(
-        F.approx_count_distinct(content_digest("content"), rsd).cast("bigint").alias("n_distinct")
-    )
+    return files.agg(F.approx_count_distinct("content_sha256", rsd).cast("bigint").alias("n_distinct"))
 
 
 def heavy_labels(files: DataFrame, min_share: float = 0.05) -> DataFrame:

@@ -24,7 +24,7 @@ from pomona.sources.tables import read_listing
 COLLECTION_ROOT = "file:/data/produce/Test"
 
 
-def _image_files(spark: SparkSession, tables_dir: str, with_content: bool = False) -> DataFrame:
+def _image_files(spark: SparkSession, tables_dir: str, with_content: bool | str = False) -> DataFrame:
     return L.image_files(read_listing(spark, tables_dir), COLLECTION_ROOT, with_content)
 
 
@@ -93,7 +93,7 @@ def files_changed_since(
 
 def content_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical bytes stored under more than one path."""
-    return P.content_duplicates(_image_files(spark, tables_dir, with_content=True))
+    return P.content_duplicates(_image_files(spark, tables_dir, with_content="digest"))
 
 
 def folder_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def label_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct image contents."""
-    return P.approx_distinct_contents(_image_files(spark, tables_dir, with_content=True))
+    return P.approx_distinct_contents(_image_files(spark, tables_dir, with_content="digest"))
 
 
 def heavy_labels_approx(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
@@ -116,16 +116,16 @@ def heavy_labels_approx(spark: SparkSession, tables_dir: str, min_share: float =
     return P.heavy_labels(_image_files(spark, tables_dir), min_share)
 
 
-def write_content_index(files_with_content: DataFrame, out: str) -> DataFrame:
+def write_content_index(files: DataFrame, out: str) -> DataFrame:
     """Write the per-file SHA-256 index as a Parquet table and return it as read back."""
-    P.content_index(files_with_content).write.mode("overwrite").parquet(out)
-    return files_with_content.sparkSession.read.parquet(out)
+    P.content_index(files).write.mode("overwrite").parquet(out)
+    return files.sparkSession.read.parquet(out)
 
 
 def content_hash_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Index every image file by a SHA-256 of its bytes, stored as Parquet."""
     out = out or fresh_path(spark, "content-index")
-    return write_content_index(_image_files(spark, tables_dir, with_content=True), out)
+    return write_content_index(_image_files(spark, tables_dir, with_content="digest"), out)
 
 
 def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,7 +240,9 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20) -> DataFrame
 # Cell-pruned block search
 
 
-def build_cells(item_df: DataFrame, cell_rows: int = 4096, max_cells: int = 4096, seed: int = 11):
+def build_cells(
+    item_df: DataFrame, cell_rows: int = 4096, max_cells: int = 4096, seed: int = 11, train_per_cell: int = 256
+):
     """Assign items to cells: ``(cells_df, centres, radii)``.
 
     ``cells_df`` is ``path, label, unit, cell, centre_dist``; ``centres`` is the
@@ -256,7 +258,10 @@ def build_cells(item_df: DataFrame, cell_rows: int = 4096, max_cells: int = 4096
     else:
         from pyspark.ml.clustering import KMeans
 
-        model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_v").fit(vec)
+        # Cells only partition the search (results never depend on them), so the
+        # centres are trained on a sample of about train_per_cell items per cell.
+        fraction = min(1.0, train_per_cell * n_cells / n)
+        model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_v").fit(vec.sample(fraction, seed))
         centres = np.array([np.asarray(c) for c in model.clusterCenters()])
     bc = spark.sparkContext.broadcast(centres)
 

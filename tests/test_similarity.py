@@ -159,3 +159,22 @@ def test_classifier_beats_centroid_floor(spark, sf01):
     got = P.image_classifier_train_eval(spark, sf01).collect()
     assert sum(r["n_test"] for r in got) == sum(held)
     assert sum(r["n_correct"] for r in got) >= 0.95 * floor
+
+
+SQL_CASES = [
+    (P.nearest_neighbors_exact, "NEAREST_NEIGHBORS_EXACT_SQL"),
+    (P.near_duplicate_feature_pairs, "NEAR_DUPLICATE_FEATURE_PAIRS_SQL"),
+    (P.nearest_centroid_labels, "NEAREST_CENTROID_LABELS_SQL"),
+    (P.label_centroid_confusion, "LABEL_CENTROID_CONFUSION_SQL"),
+    (P.label_outliers, "LABEL_OUTLIERS_SQL"),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,name", SQL_CASES, ids=[n for _, n in SQL_CASES])
+def test_matches_sql(spark, data_root, which, query, name):
+    from pomona.plans import similarity_sql
+    from tests.oracle import assert_same
+
+    tables = f"{data_root}/{which}"
+    assert_same(query(spark, tables), getattr(similarity_sql, name), tables, digits=8)

@@ -114,3 +114,27 @@ def test_norm_quantiles_within_rank_tolerance(spark, sf001):
             target = math.ceil(q * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-9]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(vals))
+
+
+def test_writer_layouts_and_setting_restored(spark, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from pomona.sources.features import read_features, write_features
+
+    df = spark.createDataFrame(
+        [("a", "x", [1.0, float("nan")]), ("a", "x", [1.0, float("nan")]), ("b", "y", None), ("c", "y", [])],
+        "path string, label string, features array<float>",
+    )
+    key = "spark.sql.parquet.writeLegacyFormat"
+    before = spark.conf.get(key, None)
+    for legacy, marker in ((True, "bag"), (False, "element")):
+        out = f"{scratch}/layout-{legacy}"
+        write_features(df, out, legacy=legacy)
+        write_features(df, out, legacy=legacy)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        assert marker in str(pq.ParquetFile(f"{out}/{part}").schema)
+        back = read_features(spark, out).collect()
+        assert len(back) == 4
+        assert spark.conf.get(key, None) == before

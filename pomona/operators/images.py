@@ -311,3 +311,59 @@ def perceptual_groups(hashes: DataFrame, max_distance: int = 3, max_rounds: int
             break
     sized = labels.withColumn("group_size", F.count("*").over(Window.partitionBy("group_id")))
     return hashes.join(sized, "path").select("path", "label", "dhash", "group_id", "group_size")
+
+
+# Column-level forms, for use inside a caller's own select.
+
+
+def _ship_to_active_session() -> None:
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+
+def _resize_to(height: int, width: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for part in batches:
+            yield pd.Series(
+                [resize_bicubic(to_rgb(d, int(h), int(w), int(c)), height, width).tobytes() for d, h, w, c in _rows(part)],
+                dtype=object,
+            )
+
+    return run
+
+
+def resize_images(image: str = "image", height: int = MODEL_SIZE, width: int = MODEL_SIZE) -> F.Column:
+    """RGB bytes of an image-struct column stretched to ``height x width`` (bicubic)."""
+    _ship_to_active_session()
+    return F.pandas_udf(_resize_to(height, width), T.BinaryType())(_pixels_struct(image))
+
+
+def _as_float_pixels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    for part in batches:
+        yield pd.Series(
+            [to_rgb(d, int(h), int(w), int(c)).astype(np.float32).reshape(-1) for d, h, w, c in _rows(part)],
+            dtype=object,
+        )
+
+
+image_tensor_udf = F.pandas_udf(_as_float_pixels, T.ArrayType(T.FloatType()))
+
+
+def image_to_tensor(image: str = "image") -> F.Column:
+    """Pixels of an image-struct column as a flat float array, rows from the top, R, G, B."""
+    _ship_to_active_session()
+    return image_tensor_udf(_pixels_struct(image))
+
+
+def normalize_pixels(tensor: F.Column | str) -> F.Column:
+    """Scale 0..255 pixel values to [-1, 1] (``p / 127.5 - 1``), JVM-side, as float."""
+    t = F.col(tensor) if isinstance(tensor, str) else tensor
+    return F.transform(t, lambda p: (p.cast("double") / 127.5 - 1.0).cast("float"))
+
+
+def flatten_tensor(nested: F.Column | str) -> F.Column:
+    """Flatten one level of a nested array column, row-major."""
+    return F.flatten(F.col(nested) if isinstance(nested, str) else nested)

@@ -163,3 +163,25 @@ def F_origin():
     from pyspark.sql import functions as F
 
     return F.col("image.origin").alias("o")
+
+
+def test_column_forms(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from pomona.operators import images as IM
+
+    tables = f"{data_root}/sf0.1"
+    df = spark.read.parquet(f"{tables}/decoded_images.parquet").where("image.height > 0").limit(3)
+    rows = df.select(
+        IM.resize_images("image", 7, 5).alias("small"),
+        IM.normalize_pixels(IM.image_to_tensor("image")).alias("t"),
+        IM.tensor_udf(IM._pixels_struct("image")).alias("u"),
+        F.col("image.height").alias("h"),
+        F.col("image.width").alias("w"),
+    ).collect()
+    for r in rows:
+        assert len(r["small"]) == 7 * 5 * 3
+        assert np.allclose(np.asarray(r["t"]), np.asarray(r["u"]))
+        assert len(r["t"]) == r["h"] * r["w"] * 3
+    nested = spark.createDataFrame([([[1.0, 2.0], [3.0]],)], "a array<array<double>>")
+    assert nested.select(IM.flatten_tensor("a")).first()[0] == [1.0, 2.0, 3.0]

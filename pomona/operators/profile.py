@@ -49,12 +49,12 @@ def label_counts(files: DataFrame) -> DataFrame:
 def label_balance(files: DataFrame) -> DataFrame:
     """``label, n_files, mean_files``: the data behind the class-balance chart.
 
-    The mean over labels is a scalar subquery over the per-label counts, so the
-    label table is never gathered into one task.
+    One scan: files are counted per label (partial/final hash aggregate), then
+    the mean is a window over the per-label rows, whose number is bounded by
+    the label vocabulary, not by the files.
     """
     counts = label_counts(files)
-    mean = counts.select(F.avg("n_files")).scalar()
-    return counts.select("label", "n_files", mean.alias("mean_files"))
+    return counts.select("label", "n_files", F.avg("n_files").over(Window.partitionBy()).alias("mean_files"))
 
 
 def largest_labels(files: DataFrame, n: int = 10) -> DataFrame:
@@ -143,16 +143,15 @@ def approx_distinct_contents(files: DataFrame, rsd: float = 0.005) -> DataFrame:
 def heavy_labels(files: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Labels holding at least ``min_share`` of the image files, in one scan.
 
-    One scan feeds a grouped count (map-side partial counts per task, so memory
-    per task is bounded by the number of labels seen, never by the files) and a
-    global count; the labels above the share are kept.
+    The scan feeds a grouped count (map-side partial counts per task, so memory
+    per task is bounded by the labels seen, never by the files); the total is a
+    window over the per-label rows, and labels above the share are kept.
     """
-    counts = label_counts(files)
-    total = counts.select(F.sum("n_files")).scalar()
-    return counts.where(F.col("n_files") >= F.lit(min_share) * total).select(
+    counts = label_counts(files).withColumn("_n", F.sum("n_files").over(Window.partitionBy()))
+    return counts.where(F.col("n_files") >= F.lit(min_share) * F.col("_n")).select(
         "label",
         F.col("n_files").alias("n_files_approx"),
-        (F.col("n_files") / total).alias("share_approx"),
+        (F.col("n_files") / F.col("_n")).alias("share_approx"),
     )
 
 

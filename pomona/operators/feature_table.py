@@ -95,14 +95,18 @@ def dimension_stats(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     One global Summarizer aggregate over the valid rows, then the result vectors
     are unpacked into ``dim`` rows.
     """
+    # Grouping on a constant gives no row (instead of an error) on empty input;
+    # the dimension list then finds nothing to join and reports n = 0.
     summary = (
         valid_rows(features, dim)
+        .groupBy(F.lit(1).alias("_k"))
         .agg(
             Summarizer.metrics("mean", "variance", "min", "max", "numNonZeros", "count")
             .summary(to_vector("features"))
             .alias("s")
         )
         .select(
+            "_k",
             F.col("s.count").alias("n"),
             to_array("s.mean").alias("mean"),
             to_array("s.variance").alias("var"),
@@ -111,13 +115,15 @@ def dimension_stats(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
             to_array("s.numNonZeros").alias("nz"),
         )
     )
+    dims = features.sparkSession.range(0, dim).select(F.col("id").cast("int").alias("dim"), F.lit(1).alias("_k"))
+    summary = dims.join(F.broadcast(summary), "_k", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     n = F.col("n")
 
     def pick(c: str):
         return F.try_element_at(F.col(c), F.col("dim") + 1)
 
-    return summary.select("*", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("dim")).select(
-        F.col("dim").cast("int").alias("dim"),
+    return summary.select(
+        "dim",
         n.cast("bigint").alias("n"),
         F.when(n > 0, pick("mean")).alias("mean"),
         F.when(n >= 2, F.sqrt(pick("var"))).alias("stddev"),

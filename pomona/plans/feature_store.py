@@ -156,9 +156,20 @@ def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(image & F.coalesce(F.col("_valid"), F.lit(False))).alias("n_embedded"),
         F.count_if(F.coalesce(F.col("_stored"), F.lit(False)) & ~image).alias("n_orphan_paths"),
     )
-    n_rows = listing.select(F.count("*")).scalar()
-    n_rewritten = L.rewritten_paths(listing).select(F.count("*")).scalar()
-    return summary.select(
+    # Row count and rewrites come from one pass over per-path content digests.
+    versions = (
+        listing.select("path", L.content_digest().alias("_d"))
+        .groupBy("path")
+        .agg(F.count("*").alias("_rows"), F.count_distinct("_d").alias("_versions"))
+        .agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.count_if(F.col("_versions") >= 2).alias("n_rewritten"),
+        )
+    )
+    with_counts = summary.withColumn("_c", versions.select(F.struct("n_rows", "n_rewritten")).scalar())
+    n_rows = F.col("_c.n_rows")
+    n_rewritten = F.col("_c.n_rewritten")
+    return with_counts.select(
             n_rows.alias("n_rows"),
             "n_paths",
             "n_image_files",

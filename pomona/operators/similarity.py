@@ -241,20 +241,51 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20) -> DataFrame
 
 
 def build_cells(
-    item_df: DataFrame, cell_rows: int = 4096, max_cells: int = 4096, seed: int = 11, train_per_cell: int = 256
+    item_df: DataFrame,
+    cell_rows: int = 4096,
+    max_cells: int = 65536,
+    seed: int = 11,
+    train_per_cell: int = 64,
+    route_dims: int = 64,
 ):
-    """Assign items to cells: ``(cells_df, centres, radii)``.
-
-    ``cells_df`` is ``path, label, unit, cell, centre_dist``; ``centres`` is the
-    ``cells x d`` matrix; ``radii`` the largest member distance per cell.
+    """Assign items to cells: ``(cells_df, centres, radii, sizes)``.
+
+    Routing happens in a ``route_dims``-dimensional orthonormal projection of
+    the unit vectors (their leading principal directions).  A projection never
+    lengthens a distance, so a lower bound computed there is a valid lower bound
+    in the full space and exact search stays exact; meanwhile the broadcast
+    centres are ``cells x route_dims`` instead of ``cells x d``, which lets the
+    cell count grow with the data.  ``cells_df`` is ``path, label, unit, proj,
+    cell, centre_dist``; centres and radii are in the projected space.
     """
+    from pomona.operators import pca as pca_ops
+
     spark = item_df.sparkSession
     n = item_df.count()
+    first = item_df.select(F.size("unit").alias("d")).first()
+    dim = int(first["d"]) if first else 1
+    r = min(route_dims, dim)
     n_cells = int(min(max_cells, max(1, math.ceil(n / cell_rows))))
-    vec = item_df.withColumn("_v", array_to_vector("unit"))
+    if n_cells > 1 and n >= 3:
+        basis = pca_ops.fit(item_df.select(F.col("unit").alias("features")), k=r, dim=dim).loadings
+    else:
+        # one cell: every query searches it, so the projection only labels rows
+        basis = np.eye(dim)[:, :r]
+    bc_basis = spark.sparkContext.broadcast(basis)
+
+    def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        b = bc_basis.value
+        for units in batches:
+            if len(units) == 0:
+                yield pd.Series([], dtype=object)
+                continue
+            yield pd.Series(list(np.stack(units.to_numpy()) @ b), dtype=object)
+
+    projected = item_df.withColumn("proj", F.pandas_udf(project, T.ArrayType(T.DoubleType()))("unit"))
+    vec = projected.withColumn("_v", array_to_vector("proj"))
     if n_cells == 1:
         mean = vec.agg(Summarizer.mean(F.col("_v")).alias("m")).first()["m"]
-        centres = np.asarray(mean.toArray())[None, :]
+        centres = np.asarray(mean.toArray())[None, :] if mean is not None else np.zeros((1, r))
     else:
         from pyspark.ml.clustering import KMeans
 
@@ -268,19 +299,20 @@ def build_cells(
     def nearest_cell(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         c = bc.value
         c2 = (c * c).sum(axis=1)
-        for units in batches:
-            if len(units) == 0:
+        for rows in batches:
+            if len(rows) == 0:
                 yield pd.DataFrame({"cell": [], "centre_dist": []})
                 continue
-            x = np.stack(units.to_numpy())
+            x = np.stack(rows.to_numpy())
             d2 = np.clip((x * x).sum(axis=1)[:, None] - 2 * x @ c.T + c2[None, :], 0, None)
             best = np.argmin(d2, axis=1)
             yield pd.DataFrame({"cell": best.astype(np.int32), "centre_dist": np.sqrt(d2[np.arange(len(x)), best])})
 
     schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("centre_dist", T.DoubleType())])
     cells = cut_lineage(
-        item_df.withColumn("_c", F.pandas_udf(nearest_cell, schema)("unit")).select(
-            "path", "label", "unit", F.col("_c.cell").alias("cell"), F.col("_c.centre_dist").alias("centre_dist")
+        projected.withColumn("_c", F.pandas_udf(nearest_cell, schema)("proj")).select(
+            "path", "label", "unit", "proj",
+            F.col("_c.cell").alias("cell"), F.col("_c.centre_dist").alias("centre_dist"),
         )
     )
     stats = collect_bounded(
@@ -288,9 +320,9 @@ def build_cells(
     )
     radii = np.zeros(len(centres))
     sizes = np.zeros(len(centres), dtype=np.int64)
-    for r in stats:
-        radii[r["cell"]] = r["r"]
-        sizes[r["cell"]] = r["n"]
+    for row in stats:
+        radii[row["cell"]] = row["r"]
+        sizes[row["cell"]] = row["n"]
     return cells, centres, radii, sizes
 
 
@@ -365,7 +397,12 @@ def _block_search(
 
 def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, bound_col: str | None,
                  fixed_bound: float | None, probes: int | None) -> DataFrame:
-    """For each query, the cells it must search: ``qpath, qunit, cell``."""
+    """For each query, the cells it must search: ``qpath, qunit, cell``.
+
+    Distances to centres are taken in the projected space; since projecting
+    never lengthens a distance, ``max(|q - c| - radius, 0)`` there bounds the
+    full-space distance to every member of the cell from below.
+    """
     spark = cells.sparkSession
     bc = spark.sparkContext.broadcast((centres, radii))
 
@@ -375,7 +412,8 @@ def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, bound
         for part in batches:
             if len(part) == 0:
                 continue
-            x = np.stack(part["unit"].to_numpy())
+            x = np.stack(part["proj"].to_numpy())
+            units = part["unit"].to_numpy()
             d = np.sqrt(np.clip((x * x).sum(axis=1)[:, None] - 2 * x @ c.T + c2[None, :], 0, None))
             own = part["cell"].to_numpy()
             rows_p, rows_u, rows_c = [], [], []
@@ -390,7 +428,7 @@ def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, bound
                         chosen = chosen[chosen != own[i]]
                 for cc in chosen:
                     rows_p.append(part["path"].iloc[i])
-                    rows_u.append(x[i])
+                    rows_u.append(units[i])
                     rows_c.append(int(cc))
             yield pd.DataFrame({
                 "qpath": pd.Series(rows_p, dtype=object),
@@ -398,7 +436,7 @@ def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, bound
                 "cell": np.asarray(rows_c, dtype=np.int32),
             })
 
-    cols = ["path", "unit", "cell"] + ([bound_col] if bound_col else [])
+    cols = ["path", "unit", "proj", "cell"] + ([bound_col] if bound_col else [])
     return cells.select(*cols).mapInPandas(route, "qpath string, qunit array<double>, cell int")
 
 
@@ -410,10 +448,10 @@ def _best_k(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, block_rows: int = 2048,
-        cell_rows: int = 4096) -> DataFrame:
+        cell_rows: int = 4096, route_dims: int = 64) -> DataFrame:
     """Each item's ``k`` most similar other items: ``path, rank, neighbor_path, similarity``."""
     ship_package(item_df.sparkSession)
-    cells, centres, radii, sizes = build_cells(item_df, cell_rows)
+    cells, centres, radii, sizes = build_cells(item_df, cell_rows, route_dims=route_dims)
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     if not exact:
         routed = _route_cells(cells, centres, radii, None, None, probes)

@@ -43,12 +43,12 @@ def sf01(data_root):
     return f"{data_root}/sf0.1"
 
 
-@pytest.mark.parametrize("cell_rows,block_rows", [(4096, 2048), (40, 16)])
-def test_exact_knn_matches_brute_force(spark, sf01, cell_rows, block_rows):
+@pytest.mark.parametrize("cell_rows,block_rows,route_dims", [(4096, 2048, 64), (40, 16, 64), (25, 16, 8)])
+def test_exact_knn_matches_brute_force(spark, sf01, cell_rows, block_rows, route_dims):
     paths, _, vecs = _items(sf01)
     want, _ = _brute_knn(paths, vecs, 5)
     it = S.items(spark.read.parquet(f"{sf01}/image_features.parquet"))
-    got = S.knn(it, 5, exact=True, cell_rows=cell_rows, block_rows=block_rows).collect()
+    got = S.knn(it, 5, exact=True, cell_rows=cell_rows, block_rows=block_rows, route_dims=route_dims).collect()
     by_path = {}
     for r in got:
         by_path.setdefault(r["path"], {})[r["rank"]] = (r["neighbor_path"], r["similarity"])

@@ -167,13 +167,14 @@ def label_outliers(item_df: DataFrame, m: int = 3) -> DataFrame:
     return ranked.select("label", "rank", "path", "similarity")
 
 
-def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20) -> DataFrame:
+def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20, checkpoint_every: int = 4) -> DataFrame:
     """k-means started with one centre per label at its centroid.
 
     Each round assigns items to the nearest centre (Euclidean, ties to the least
     label), then moves centres to their items' means (a centre with no items
     stays).  Stops when no assignment changes or after ``max_rounds``.
-    Assignments are checkpointed every round, so lineage stays one round deep.
+    Assignments are checkpointed every ``checkpoint_every`` rounds (cached in
+    between), so lineage stays a few rounds deep.
     Returns ``path, cluster, distance``.
     """
     spark = item_df.sparkSession
@@ -203,13 +204,24 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20) -> DataFrame
 
     state = item_df.select("path", "vec", F.lit(-1).alias("cluster"))
     assigned = None
-    for _ in range(max_rounds):
+    kept = None
+    for round_no in range(max_rounds):
         bc = spark.sparkContext.broadcast(centres)
-        assigned = cut_lineage(state.mapInPandas(assign_with(bc), schema))
+        step = state.mapInPandas(assign_with(bc), schema)
+        # every few rounds the assignment is checkpointed to shared storage, so a
+        # lost executor replays at most that many rounds; in between it is cached
+        if round_no % checkpoint_every == 0:
+            assigned = cut_lineage(step)
+        else:
+            assigned = step.persist()
         stats = assigned.groupBy("cluster").agg(
             Summarizer.mean(array_to_vector("vec")).alias("_m"), F.count_if("changed").alias("_changed")
         )
         rows = collect_bounded(stats, MAX_LABELS, "k-means centres")
+        # this round is materialised now, so the previous round's cache can go
+        if kept is not None:
+            kept.unpersist()
+        kept = assigned if round_no % checkpoint_every else None
         changed = sum(r["_changed"] for r in rows)
         for r in rows:
             centres[r["cluster"]] = r["_m"].toArray()
@@ -266,11 +278,8 @@ def build_cells(
     dim = int(first["d"]) if first else 1
     r = min(route_dims, dim)
     n_cells = int(min(max_cells, max(1, math.ceil(n / cell_rows))))
-    if n_cells > 1 and n >= 3:
-        basis = pca_ops.fit(item_df.select(F.col("unit").alias("features")), k=r, dim=dim).loadings
-    else:
-        # one cell: every query searches it, so the projection only labels rows
-        basis = np.eye(dim)[:, :r]
+    single = n_cells == 1 or n < 3
+    basis = None if single else pca_ops.fit(item_df.select(F.col("unit").alias("features")), k=r, dim=dim).loadings
     bc_basis = spark.sparkContext.broadcast(basis)
 
     def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -281,11 +290,15 @@ def build_cells(
                 continue
             yield pd.Series(list(np.stack(units.to_numpy()) @ b), dtype=object)
 
-    projected = item_df.withColumn("proj", F.pandas_udf(project, T.ArrayType(T.DoubleType()))("unit"))
+    if single:
+        # one cell: every query searches it, so routing needs no projection
+        projected = item_df.withColumn("proj", F.col("unit"))
+    else:
+        projected = item_df.withColumn("proj", F.pandas_udf(project, T.ArrayType(T.DoubleType()))("unit"))
     vec = projected.withColumn("_v", array_to_vector("proj"))
-    if n_cells == 1:
-        mean = vec.agg(Summarizer.mean(F.col("_v")).alias("m")).first()["m"]
-        centres = np.asarray(mean.toArray())[None, :] if mean is not None else np.zeros((1, r))
+    if single:
+        mean = vec.groupBy(F.lit(1)).agg(Summarizer.mean(F.col("_v")).alias("m")).first()
+        centres = np.asarray(mean["m"].toArray())[None, :] if mean is not None else np.zeros((1, dim))
     else:
         from pyspark.ml.clustering import KMeans
 

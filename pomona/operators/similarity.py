@@ -340,25 +340,25 @@ def build_cells(
 
 
 def _block_search(
-    queries: DataFrame, members: DataFrame, sizes: np.ndarray, k: int | None, threshold: float | None, block_rows: int
+    queries: DataFrame, members: DataFrame, k: int | None, threshold: float | None, block_rows: int
 ) -> DataFrame:
     """Compare routed queries (``qpath, qunit, cell``) with the members of each cell.
 
     Returns ``qpath, npath, similarity`` rows: each query's best ``k`` per block
-    (ties by path), or every pair at or above ``threshold``.
+    (ties by path), or every pair at or above ``threshold``.  Each cell's members
+    and queries are split into blocks of about ``block_rows``; every member
+    block meets every query block of its cell in one grouped task.
     """
-    spark = queries.sparkSession
-    n_mblocks = np.maximum(1, np.ceil(sizes / block_rows)).astype(int)
-    qcounts = {r["cell"]: r["n"] for r in queries.groupBy("cell").count().withColumnRenamed("count", "n").collect()}
-    plan = [
-        (int(c), int(n_mblocks[c]), int(max(1, math.ceil(qcounts.get(c, 0) / block_rows))))
-        for c in range(len(sizes))
-        if qcounts.get(c, 0) > 0
-    ]
-    layout = spark.createDataFrame(plan, "cell int, n_m int, n_q int") if plan else None
-    if layout is None:
-        return spark.createDataFrame([], "qpath string, npath string, similarity double")
-    layout = F.broadcast(layout)
+    m_counts = members.groupBy("cell").agg(F.count("*").alias("_nm"))
+    q_counts = queries.groupBy("cell").agg(F.count("*").alias("_nq"))
+    # one small row per cell (at most build_cells' max_cells), so it is broadcast
+    layout = F.broadcast(
+        m_counts.join(q_counts, "cell").select(
+            "cell",
+            F.greatest(F.lit(1), F.ceil(F.col("_nm") / F.lit(block_rows))).cast("int").alias("n_m"),
+            F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(block_rows))).cast("int").alias("n_q"),
+        )
+    )
     m = members.join(layout, "cell").select(
         "cell", F.pmod(F.xxhash64("npath"), F.col("n_m")).cast("int").alias("mb"),
         F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)).alias("qb"),
@@ -468,10 +468,10 @@ def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, blo
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     if not exact:
         routed = _route_cells(cells, centres, radii, None, None, probes)
-        found = _best_k(_block_search(routed, members, sizes, k, None, block_rows), k)
+        found = _best_k(_block_search(routed, members, k, None, block_rows), k)
     else:
         own = cells.select(F.col("path").alias("qpath"), F.col("unit").alias("qunit"), "cell")
-        first = _best_k(_block_search(own, members, sizes, k, None, block_rows), k)
+        first = _best_k(_block_search(own, members, k, None, block_rows), k)
         first = cut_lineage(first)
         # k-th distance so far bounds the cells that can still hold a closer item
         kth = first.groupBy("qpath").agg(F.count("*").alias("_n"), F.min("similarity").alias("_s"))
@@ -480,7 +480,7 @@ def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, blo
             "_bound", F.coalesce(bound, F.lit(2.0))
         )
         routed = _route_cells(with_bound, centres, radii, "_bound", None, None)
-        more = _block_search(routed, members, sizes, k, None, block_rows)
+        more = _block_search(routed, members, k, None, block_rows)
         found = _best_k(first.select("qpath", "npath", "similarity").unionByName(more), k)
     return found.select(F.col("qpath").alias("path"), "rank", F.col("npath").alias("neighbor_path"), "similarity")
 
@@ -495,7 +495,7 @@ def pairs_above(item_df: DataFrame, threshold: float, block_rows: int = 2048, ce
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
     routed = _route_cells(cells, centres, radii, None, radius, None)
-    found = _block_search(routed, members, sizes, None, threshold - 1e-12, block_rows)
+    found = _block_search(routed, members, None, threshold - 1e-12, block_rows)
     ordered = found.where(F.col("qpath") < F.col("npath")).dropDuplicates(["qpath", "npath"])
     labels = item_df.select("path", "label")
     return (

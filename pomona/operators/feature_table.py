@@ -198,3 +198,64 @@ def preview(features: DataFrame, n: int = 5) -> DataFrame:
 def valid_paths(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Distinct paths having at least one valid embedding row."""
     return valid_rows(features, dim).select("path").distinct()
+
+
+def _sum_over(arr: F.Column, term) -> F.Column:
+    return F.aggregate(arr, F.lit(0.0), lambda s, x: s + term(x))
+
+
+def daily_drift(features: DataFrame, times: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Per UTC day of modification: mean embedding and how far it moved from the day before.
+
+    ``times`` holds ``path, modification_time`` once per path.  A path counts
+    once: its valid rows (exact repeats, partial re-runs) are averaged first,
+    then a day's mean is the mean over its paths.  ``previous_day`` is the
+    latest earlier day that has data; ``l2_shift`` is the Euclidean distance
+    between the two means and ``cosine_shift`` one minus their cosine (null
+    when either mean is all zeros).  A jump flags a changed camera, export
+    setting or backbone.
+
+    The per-path average reuses the join's partitioning by path (no second
+    exchange) and the per-day average is a partial aggregate, so a day holding
+    a third of all files is summed on every task before one vector per task
+    and day is shuffled.  The per-day table (one vector per day) is computed
+    once and saved to the shared checkpoint folder; only its dates take part in
+    the ordering window, and the vectors meet the previous day's through an
+    equi-join on the day's ordinal.
+    """
+    from pyspark.sql import Window
+
+    from pomona.operators.profile import utc_day
+    from pomona.session import cut_lineage
+
+    per_path = (
+        valid_rows(features, dim)
+        .select("path", "features")
+        .join(times.select("path", utc_day("modification_time").alias("day")), "path")
+        .groupBy("path", "day")
+        .agg(Summarizer.mean(to_vector("features")).alias("_v"))
+    )
+    per_day = per_path.groupBy("day").agg(
+        F.count("*").alias("n_paths"), Summarizer.mean(F.col("_v")).alias("_m")
+    ).select("day", "n_paths", to_array("_m").alias("mean_features"))
+    per_day = cut_lineage(per_day)
+    ordinal = per_day.select("day").withColumn("_ord", F.row_number().over(Window.orderBy("day")))
+    days = per_day.join(ordinal, "day")
+    previous = days.select(
+        (F.col("_ord") + 1).alias("_ord"),
+        F.col("day").alias("previous_day"),
+        F.col("mean_features").alias("_prev"),
+    )
+    joined = days.join(previous, "_ord", "left")
+    cur, prev = F.col("mean_features"), F.col("_prev")
+    diff = F.zip_with(cur, prev, lambda a, b: a - b)
+    dot = _sum_over(F.zip_with(cur, prev, lambda a, b: a * b), lambda x: x)
+    norms = F.sqrt(_sum_over(cur, lambda x: x * x)) * F.sqrt(_sum_over(prev, lambda x: x * x))
+    return joined.select(
+        "day",
+        "n_paths",
+        "mean_features",
+        "previous_day",
+        F.sqrt(_sum_over(diff, lambda x: x * x)).alias("l2_shift"),
+        F.when(norms > 0, F.lit(1.0) - dot / norms).alias("cosine_shift"),
+    )

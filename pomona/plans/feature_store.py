@@ -126,6 +126,19 @@ def orphan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(files, "path", "left_anti")
 
 
+def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean embedding per UTC day of the files' latest modification, and its shift from the day before.
+
+    Only stored paths still in the listing count; a path's day is that of its
+    latest listed version.  The listing is read for ``path, modification_time``
+    alone.
+    """
+    times = read_listing(spark, tables_dir).groupBy("path").agg(
+        F.max("modification_time").alias("modification_time")
+    )
+    return FT.daily_drift(read_feature_table(spark, tables_dir), times)
+
+
 def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary: what the scan keeps, rejects and has already embedded.
 

@@ -102,3 +102,27 @@ SELECT (SELECT count(*) FROM image_files)::BIGINT AS n_rows,
        (SELECT count(DISTINCT path) FROM image_features
         WHERE path NOT IN (SELECT path FROM c WHERE reason IS NULL))::BIGINT AS n_orphan_paths
 """
+
+FEATURE_DRIFT_BY_DAY_SQL = f"""
+WITH t AS (
+  SELECT path, CAST(timezone('UTC', max(modification_time)) AS DATE) AS day
+  FROM image_files GROUP BY path
+),
+e AS (
+  SELECT path, unnest(features)::DOUBLE AS x, generate_subscripts(features, 1) AS i
+  FROM image_features WHERE {_VALID}
+),
+pm AS (SELECT t.day, e.path, e.i, avg(e.x) AS m FROM e JOIN t USING (path) GROUP BY t.day, e.path, e.i),
+dm AS (SELECT day, i, avg(m) AS m, count(*) AS n FROM pm GROUP BY day, i),
+d AS (SELECT day, max(n)::BIGINT AS n_paths, list(m ORDER BY i) AS mean_features FROM dm GROUP BY day),
+o AS (SELECT day, lag(day) OVER (ORDER BY day) AS previous_day FROM d),
+s AS (
+  SELECT o.day, sum((a.m - b.m) * (a.m - b.m)) AS sq, sum(a.m * b.m) AS dot,
+         sum(a.m * a.m) AS aa, sum(b.m * b.m) AS bb
+  FROM o JOIN dm a ON a.day = o.day JOIN dm b ON b.day = o.previous_day AND b.i = a.i
+  GROUP BY o.day
+)
+SELECT d.day, d.n_paths, d.mean_features, o.previous_day, sqrt(s.sq) AS l2_shift,
+       CASE WHEN s.aa > 0 AND s.bb > 0 THEN 1 - s.dot / (sqrt(s.aa) * sqrt(s.bb)) END AS cosine_shift
+FROM d JOIN o USING (day) LEFT JOIN s USING (day)
+"""

@@ -50,7 +50,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
     Used by iterative jobs (k-means, PCA sketches) so that lost executors
-    recompute from the checkpoint instead of replaying the whole lineage.
+    recompute from the checkpoint instead of replaying the whole lineage, and
+    for small aggregates read more than once, so their input is scanned once.
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)

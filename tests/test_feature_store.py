@@ -21,6 +21,7 @@ CASES = [
     (FS.collection_health_report, S.COLLECTION_HEALTH_REPORT_SQL),
     (FS.feature_table_round_trip, S.FEATURE_TABLE_ROUND_TRIP_SQL),
     (FS.dedupe_feature_table, S.DEDUPE_FEATURE_TABLE_SQL),
+    (FS.feature_drift_by_day, S.FEATURE_DRIFT_BY_DAY_SQL),
 ]
 
 
@@ -138,3 +139,61 @@ def test_writer_layouts_and_setting_restored(spark, scratch):
         back = read_features(spark, out).collect()
         assert len(back) == 4
         assert spark.conf.get(key, None) == before
+
+
+def test_daily_drift_on_hand_built_rows(spark):
+    """Repeats, re-runs, bad arrays, unlisted paths and an all-zero day, against NumPy."""
+    import datetime as dt
+
+    import numpy as np
+
+    from pomona.operators import feature_table as FT
+
+    dim = 4
+
+    def day(d, h=12):
+        return dt.datetime(2026, 1, d, h, tzinfo=dt.timezone.utc)
+
+    times = spark.createDataFrame(
+        [("a", day(5)), ("b", day(5, 23)), ("c", day(7, 0)), ("d", day(9)), ("e", day(9))],
+        "path string, modification_time timestamp",
+    )
+    rows = [
+        ("a", "x", [1.0, 0.0, 0.0, 2.0]),
+        ("a", "x", [1.0, 0.0, 0.0, 2.0]),  # exact repeat
+        ("b", "x", [3.0, 1.0, 0.0, 0.0]),
+        ("b", "x", [3.0, 3.0, 0.0, 0.0]),  # partial re-run, other values
+        ("b", "x", [float("nan"), 1.0, 1.0, 1.0]),
+        ("c", "y", [0.0, 0.0, 5.0, 1.0]),
+        ("c", "y", [1.0, 2.0]),
+        ("c", "y", None),
+        ("d", "y", [0.0, 0.0, 0.0, 0.0]),
+        ("e", "y", [0.0, 0.0, 0.0, 0.0]),
+        ("z", "y", [9.0, 9.0, 9.0, 9.0]),  # not listed any more
+    ]
+    feats = spark.createDataFrame(rows, "path string, label string, features array<float>")
+    got = {r["day"]: r for r in FT.daily_drift(feats, times, dim=dim).collect()}
+
+    means = {
+        dt.date(2026, 1, 5): np.mean([[1, 0, 0, 2], [3, 2, 0, 0]], axis=0),
+        dt.date(2026, 1, 7): np.array([0.0, 0, 5, 1]),
+        dt.date(2026, 1, 9): np.zeros(dim),
+    }
+    counts = {dt.date(2026, 1, 5): 2, dt.date(2026, 1, 7): 1, dt.date(2026, 1, 9): 2}
+    assert sorted(got) == sorted(means)
+    ordered = sorted(means)
+    for i, d in enumerate(ordered):
+        r = got[d]
+        assert r["n_paths"] == counts[d]
+        assert np.allclose(r["mean_features"], means[d])
+        if i == 0:
+            assert r["previous_day"] is None and r["l2_shift"] is None and r["cosine_shift"] is None
+            continue
+        prev = means[ordered[i - 1]]
+        assert r["previous_day"] == ordered[i - 1]
+        assert r["l2_shift"] == pytest.approx(np.linalg.norm(means[d] - prev))
+        norms = np.linalg.norm(means[d]) * np.linalg.norm(prev)
+        if norms == 0:
+            assert r["cosine_shift"] is None
+        else:
+            assert r["cosine_shift"] == pytest.approx(1 - means[d] @ prev / norms)

@@ -54,6 +54,36 @@ def current_rows(listing: DataFrame) -> DataFrame:
     )
 
 
+def time_length_key(time: str, length: str, mirrored: bool = False) -> Column:
+    """``micros * 2^40 + length`` as an exact decimal: its max is the latest time with its largest length.
+
+    With ``mirrored`` the length enters as ``2^40 - 1 - length``, so the max is
+    the latest time with its smallest length.  A fixed-width key keeps the
+    per-path aggregate a hash aggregate with map-side combining.
+    """
+    span = F.lit(_LENGTH_SPAN).cast("decimal(38,0)")
+    micros = F.unix_micros(F.col(time)).cast("decimal(38,0)")
+    ln = F.col(length).cast("decimal(38,0)")
+    return micros * span + ((span - 1 - ln) if mirrored else ln)
+
+
+def key_length(key: Column) -> Column:
+    """The length packed in a :func:`time_length_key` (not mirrored)."""
+    return F.pmod(key, F.lit(_LENGTH_SPAN).cast("decimal(38,0)")).cast("long")
+
+
+def content_fingerprint(content: Column | str = "content") -> list[Column]:
+    """Two independent 64- and 32-bit hashes of the bytes, as fixed-width columns.
+
+    Different contents agree on both with probability about 2^-96; comparing
+    min and max of each per group tells one content from several without
+    shuffling bytes or variable-width digests.  Null content gives nulls, which
+    the aggregates skip, as a distinct count would.
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    return [F.when(c.isNotNull(), F.xxhash64(c)), F.when(c.isNotNull(), F.hash(c).cast("long"))]
+
+
 def current_metadata(listing: DataFrame) -> DataFrame:
     """One row per path: ``path, modification_time, length`` of its current version.
 
@@ -66,10 +96,8 @@ def current_metadata(listing: DataFrame) -> DataFrame:
     # length, whose max is the latest time with its largest length; a second key
     # with the length mirrored gives the smallest length at that same time.
     span = F.lit(_LENGTH_SPAN).cast("decimal(38,0)")
-    micros = F.unix_micros("modification_time").cast("decimal(38,0)")
-    length = F.col("length").cast("decimal(38,0)")
-    high = micros * span + length
-    low = micros * span + (span - 1 - length)
+    high = time_length_key("modification_time", "length")
+    low = time_length_key("modification_time", "length", mirrored=True)
     keys = listing.groupBy("path").agg(F.max(high).alias("_hi_key"), F.max(low).alias("_lo_key"))
     hi_rem = F.pmod(F.col("_hi_key"), span)
     lo_rem = F.pmod(F.col("_lo_key"), span)

@@ -142,14 +142,34 @@ def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary: what the scan keeps, rejects and has already embedded.
 
-    Paths are classified once from their current metadata (no content read),
-    then one full outer join by path with the feature table's path summary
-    feeds a single global aggregate.
+    One pass over the listing: bytes are fingerprinted where they are read and
+    a single hash aggregate by path (combined map-side, fixed-width buffers)
+    yields each path's row count, whether it holds two contents (minimum and
+    maximum fingerprint differ) and its latest time packed with the largest
+    length at that time.  Empty bytes sort before any others, so a path's
+    current version is empty exactly when that largest length is zero, which is
+    all the rejection rule needs.  One full outer join by path with the feature
+    table's path summary then feeds a single global aggregate.
     """
     listing = read_listing(spark, tables_dir)
-    reason = L.rejection_reason("path", "length", COLLECTION_ROOT)
-    classified = L.current_metadata(listing).select(
-        "path", reason.alias("reason"), F.lit(True).alias("_listed")
+    h1, h2 = L.content_fingerprint("content")
+    per_path = (
+        listing.select(
+            "path",
+            L.time_length_key("modification_time", "length").alias("_key"),
+            h1.alias("_h1"),
+            h2.alias("_h2"),
+        )
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("_rows"),
+            ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_rewritten"),
+            F.max("_key").alias("_key"),
+        )
+    )
+    reason = L.rejection_reason("path", L.key_length(F.col("_key")), COLLECTION_ROOT)
+    classified = per_path.select(
+        "path", "_rows", "_rewritten", reason.alias("reason"), F.lit(True).alias("_listed")
     )
     stored = (
         read_feature_table(spark, tables_dir)
@@ -160,36 +180,14 @@ def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = classified.join(stored, "path", "full")
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     image = listed & F.col("reason").isNull()
-    summary = joined.agg(
+    return joined.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count_if(listed).alias("n_paths"),
         F.count_if(image).alias("n_image_files"),
         F.count_if(listed & (F.col("reason") == "name")).alias("n_rejected_name"),
         F.count_if(listed & (F.col("reason") == "hidden")).alias("n_rejected_hidden"),
         F.count_if(listed & (F.col("reason") == "empty")).alias("n_rejected_empty"),
+        F.count_if(F.coalesce(F.col("_rewritten"), F.lit(False))).alias("n_rewritten"),
         F.count_if(image & F.coalesce(F.col("_valid"), F.lit(False))).alias("n_embedded"),
         F.count_if(F.coalesce(F.col("_stored"), F.lit(False)) & ~image).alias("n_orphan_paths"),
     )
-    # Row count and rewrites come from one pass over per-path content digests.
-    versions = (
-        listing.select("path", L.content_digest().alias("_d"))
-        .groupBy("path")
-        .agg(F.count("*").alias("_rows"), F.count_distinct("_d").alias("_versions"))
-        .agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.count_if(F.col("_versions") >= 2).alias("n_rewritten"),
-        )
-    )
-    with_counts = summary.withColumn("_c", versions.select(F.struct("n_rows", "n_rewritten")).scalar())
-    n_rows = F.col("_c.n_rows")
-    n_rewritten = F.col("_c.n_rewritten")
-    return with_counts.select(
-            n_rows.alias("n_rows"),
-            "n_paths",
-            "n_image_files",
-            "n_rejected_name",
-            "n_rejected_hidden",
-            "n_rejected_empty",
-            n_rewritten.alias("n_rewritten"),
-            "n_embedded",
-            "n_orphan_paths",
-    )

@@ -3,10 +3,13 @@
     spark-submit --py-files pomona.zip pomona/cli.py extract ROOT OUT [--quarantine Q] [--onnx MODEL]
     spark-submit --py-files pomona.zip pomona/cli.py reduce FEATURES PARQUET_OUT CSV_OUT [--k 42]
     spark-submit --py-files pomona.zip pomona/cli.py extract-and-reduce ROOT OUT_DIR [--k 42] [--onnx MODEL]
+    spark-submit --py-files pomona.zip pomona/cli.py quarantine-balance ROOT OUT
     spark-submit --py-files pomona.zip pomona/cli.py report NAME TABLES_DIR OUT
 
 (``python -m pomona.cli ...`` starts a local session the same way.)  ``report`` runs one named
-report over a folder of stored tables and writes its result as Parquet.
+report over a folder of stored tables and writes its result as Parquet;
+``quarantine-balance`` writes per-class balance before and after undecodable
+files are quarantined, for an image tree.
 Every path may be a local folder or any Hadoop URI.  The session comes from
 ``spark-submit``; nothing here sets cluster sizes.
 """
@@ -67,6 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     both.add_argument("--k", type=int, default=42)
     both.add_argument("--onnx")
 
+    bal = sub.add_parser("quarantine-balance", help="image tree -> per-class balance before and after quarantine")
+    bal.add_argument("root")
+    bal.add_argument("out")
+
     rep = sub.add_parser("report", help="run a named report over stored tables")
     rep.add_argument("name")
     rep.add_argument("tables_dir")
@@ -93,6 +100,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         summary = {"scanned": ext.n_scanned, "rows": red_result.n_rows,
                    "total_explained_variance_ratio": red_result.total_ratio}
+    elif args.command == "quarantine-balance":
+        extraction.label_balance_after_quarantine(spark, args.root).write.mode("overwrite").parquet(args.out)
+        summary = {"report": "label_balance_after_quarantine", "out": args.out}
     else:
         reports = _reports()
         if args.name not in reports:

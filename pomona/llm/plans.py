@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.llm.language import identify_languages
 from pomona.llm.pieces import decode_pieces, encode_pieces
+from pomona.llm.quality import quality_rules
+from pomona.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +42,35 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _remainder(divisor: int):
+    """Fixed split of documents into folds, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts, tokeniser fertility and the verdict of every document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    judged = quality_rules(docs, _piece_model(), keep_text=False)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_tokens", "chars_per_token", "byte_share", "token_entropy", "script",
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three of four folds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = _remainder(4) == 2
+    scored = score_toxicity(docs, docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two of three folds of those with a known language."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder(3) == 1
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out & F.col("lang").isNotNull()))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")

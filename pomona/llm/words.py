@@ -29,7 +29,7 @@ _LOWER[0x41:0x5B] += 0x20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each range, from one running sum."""
     up, down = _power_tables(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
@@ -114,14 +114,14 @@ class WordBlock:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return _range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return range_hashes(BYTE_VALUES[self.data], self.starts, self.ends)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each ``size`` consecutive values; window ``i`` starts at value ``i``."""
     n = max(0, len(hashes) - size + 1)
     starts = np.arange(n)
-    return _range_hashes(hashes, starts, starts + size)
+    return range_hashes(hashes, starts, starts + size)
 
 
 def whole_windows(first: np.ndarray, size: int) -> np.ndarray:

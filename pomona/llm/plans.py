@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.llm.decontamination import find_benchmark_passages
 from pomona.llm.language import identify_languages
 from pomona.llm.pieces import decode_pieces, encode_pieces
 from pomona.llm.quality import quality_rules
@@ -74,3 +75,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _remainder(3) == 1
     found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out & F.col("lang").isNotNull()))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document; a document is contaminated from a twentieth of its words on."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )

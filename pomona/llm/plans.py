@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.llm.decontamination import find_benchmark_passages
+from pomona.llm.html import extract_main_text
 from pomona.llm.language import identify_languages
 from pomona.llm.pieces import decode_pieces, encode_pieces
 from pomona.llm.quality import quality_rules
@@ -89,3 +90,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pomona.llm.decontamination import find_benchmark_passages
 from pomona.llm.html import extract_main_text
 from pomona.llm.language import identify_languages
+from pomona.llm.passages import remove_repeated_passages
 from pomona.llm.pieces import decode_pieces, encode_pieces
 from pomona.llm.quality import quality_rules
 from pomona.llm.toxicity import score_toxicity
@@ -96,3 +97,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere too."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pomona.llm.decontamination import find_benchmark_passages
 from pomona.llm.html import extract_main_text
 from pomona.llm.language import identify_languages
+from pomona.llm.near_duplicates import group_near_duplicates
 from pomona.llm.passages import remove_repeated_passages
 from pomona.llm.pieces import decode_pieces, encode_pieces
 from pomona.llm.quality import quality_rules
@@ -105,3 +106,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-copies of every document, by its sets of two-word shingles."""
+    return group_near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle=2)

@@ -16,28 +16,31 @@ def with_text_columns(
     docs: DataFrame,
     text: str,
     fields: str,
-    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    prepare: Callable[[], Callable[..., list[pa.Array]]],
     slice_bytes: int = SLICE_BYTES,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """``docs`` with new columns computed from the whole text of each row.
 
     ``prepare`` runs once per task and returns the function that maps a slice of
     texts to one array for each field of ``fields`` (a DDL schema).  A new column
-    replaces a column of the same name; rows, nulls and order are kept.
+    replaces a column of the same name; rows, nulls and order are kept.  Columns
+    named in ``also`` are handed to the function after the texts, and then dropped.
     """
     ship_package(docs.sparkSession)
     new = StructType.fromDDL(fields)
-    taken = {f.name.lower() for f in new}
+    taken = {name.lower() for name in (*new.names, *also)}
     kept = [f for f in docs.schema if f.name.lower() not in taken]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            texts = batch.column(len(names))
             for row, part in text_slices(texts, slice_bytes):
-                old = [batch.column(i).slice(row, len(part)) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays(old + compute(part), names + new.names)
+                columns = [c.slice(row, len(part)) for c in batch.columns]
+                added = compute(part, *columns[len(names) + 1 :])
+                yield pa.RecordBatch.from_arrays(columns[: len(names)] + added, names + new.names)
 
-    source = docs.select(*[docs[f"`{n}`"] for n in names], docs[text].alias("__text"))
+    source = docs.select(*[docs[f"`{n}`"] for n in names], docs[text].alias("__text"), *also)
     return source.mapInArrow(run, StructType(kept + list(new)))

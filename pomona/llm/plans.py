@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pomona.llm.decontamination import find_benchmark_passages
 from pomona.llm.html import extract_main_text
 from pomona.llm.language import identify_languages
+from pomona.llm.lines import remove_shared_lines
 from pomona.llm.near_duplicates import group_near_duplicates
 from pomona.llm.passages import remove_repeated_passages
 from pomona.llm.pieces import decode_pieces, encode_pieces
@@ -111,3 +112,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-copies of every document, by its sets of two-word shingles."""
     return group_near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle=2)
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier document has, as counts and a digest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_shared_lines(docs).select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))

@@ -69,7 +69,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = _remainder(4) == 2
-    scored = score_toxicity(docs, docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    scored = score_toxicity(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

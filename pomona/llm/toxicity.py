@@ -224,7 +224,7 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, rounds: int =
 
 def score_toxicity(
     docs: DataFrame,
-    labelled: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     toxic: str = "toxic",
     key: str = "doc_id",
@@ -234,18 +234,20 @@ def score_toxicity(
 ) -> DataFrame:
     """``docs`` with a toxicity ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` on).
 
-    ``labelled`` holds texts with 0 or 1 in ``toxic``; the network is fitted on
-    about ``max_rows_per_class`` of each, of at most ``max_training_chars``
-    characters.  Scoring reads every text whole; a null text is scored like an
-    empty one.
+    ``labels`` gives 0 or 1 in ``toxic`` for some keys of ``docs``.  The network is
+    fitted on about ``max_rows_per_class`` of each, of at most
+    ``max_training_chars`` characters; as the keys are chosen first, only the
+    texts of the sample leave their tasks.  Scoring reads every text whole; a
+    null text is scored like an empty one.
     """
-    usable = labelled.where(F.col(toxic).isin(0, 1) & (F.length(text) <= max_training_chars))
-    share = usable.agg(F.avg(toxic)).first()[0]
+    usable = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
+    share = usable.agg(F.avg("toxic")).first()[0]
     if share is None:
         raise ValueError("no labelled text to learn toxicity from")
-    sample = sample_per_class(usable, toxic, key, max_rows_per_class)
-    table = sample.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(key).alias("key"))
-    rows = table.toArrow().sort_by([("key", "ascending")])
+    sample = sample_per_class(usable, "toxic", "key", max_rows_per_class)
+    texts = docs.where(F.length(text) <= max_training_chars).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(sample), "key").select("key", "text", "toxic").toArrow()
+    rows = rows.sort_by([("key", "ascending"), ("text", "ascending")])
     model = train(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), float(share))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

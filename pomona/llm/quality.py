@@ -35,7 +35,7 @@ class Bands:
     language is not given, needs ``min_texts`` texts for a band of its own.
     """
 
-    chars_per_token: float = 2.0
+    chars_per_token: float = 2.5
     token_entropy: float = 1.0
     byte_share: float = 0.25
     min_texts: int = 200
@@ -215,10 +215,10 @@ def quality_rules(
     for row in collect_bounded(groups, 10_000, "languages and scripts"):
         kind = "tongue" if row["tongue"] is not None else "script"
         if row[kind] is not None:
-            (a, b, c), (d, e, f) = row["chars_per_token"], row["variety"]
+            below = lambda low, middle, high, times: middle - times * max((high - low) / 1.349, abs(middle) / 50)
             lowest[kind, row[kind]] = (
-                b - bands.chars_per_token * (c - a) / 1.349,
-                e - bands.token_entropy * (f - d) / 1.349,
+                below(*row["chars_per_token"], bands.chars_per_token),
+                below(*row["variety"], bands.token_entropy),
                 row["byte_share"][1] + bands.byte_share,
             )
 

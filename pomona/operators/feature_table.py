@@ -45,10 +45,12 @@ def array_digest(col: str = "features") -> F.Column:
     """A 96-bit fingerprint of an array's value (two independent hashes).
 
     Spark's hashes treat NaN as one value and -0.0 as 0.0, matching equality;
-    null and empty arrays differ through the null flag and the size.
+    null and empty arrays differ through the null flag and the size.  The hashes
+    skip null elements, so their places are hashed as well.
     """
     c = F.col(col)
-    return F.struct(F.xxhash64(c.isNull(), F.size(c), c).alias("h1"), F.hash(F.size(c), c).alias("h2"))
+    nulls = F.filter(F.transform(c, lambda x, i: F.when(x.isNull(), i)), lambda i: i.isNotNull())
+    return F.struct(F.xxhash64(c.isNull(), F.size(c), c, nulls).alias("h1"), F.hash(F.size(c), c, nulls).alias("h2"))
 
 
 def conflicts(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:

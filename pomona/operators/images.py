@@ -11,6 +11,7 @@ pixels, so the shuffle carries 32 bytes per image instead of the pixels.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from pomona.functions.paths import label_from_path, origin_to_path
 from pomona.functions.pixels import MODEL_SIZE, resize_bicubic, scale_to_unit, to_rgb
+from pomona.operators.components import connected_components, saved
 from pomona.session import ship_package
 
 IMAGE_FIELDS = ("origin", "height", "width", "nChannels", "mode", "data")
@@ -257,60 +259,45 @@ def _hamming(a: F.Column, b: F.Column) -> F.Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
-def perceptual_groups(hashes: DataFrame, max_distance: int = 3, max_rounds: int = 30) -> DataFrame:
-    """Group images whose difference hashes are within ``max_distance`` bits.
+def _agreeing_bits(max_distance: int, n_bands: int) -> list[int]:
+    """Bit masks, one for each choice of ``n_bands - max_distance`` of ``n_bands`` bands of 64 bits."""
+    edges = [64 * i // n_bands for i in range(n_bands + 1)]
+    bands = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
+    masks = [sum(chosen) for chosen in combinations(bands, n_bands - max_distance)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-    Candidate matches come from band buckets: the 64 bits are cut into
-    ``max_distance + 1`` bands, and two hashes that close agree exactly on at
-    least one band (pigeonhole).  Each bucket member is checked against the
-    bucket's first path only (a star, linear in the bucket size, so a crowded
-    bucket never produces all pairs), and the verified links are closed
-    transitively by min-label propagation (checkpointed every round).
-    Returns ``path, label, dhash, group_id, group_size`` for groups of two or more.
+
+def perceptual_groups(hashes: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Group images whose difference hashes are within ``max_distance`` bits, directly or through others.
+
+    Images with equal hashes are one node.  The 64 bits are cut into twice as many
+    bands as bits may differ; two hashes that close agree on at least half of the
+    bands, so they meet on one of the choices of half the bands (20 keys of about
+    32 bits for 3 bits).  Within a key all hashes are compared, and only pairs
+    that match leave the join.  Links are followed until nothing changes.
+    Returns ``path, label, dhash, group_id, group_size`` for groups of two or
+    more; ``group_id`` is the group's first path.
     """
-    from pyspark.sql import Window
-
-    from pomona.session import cut_lineage
-
-    n_bands = max_distance + 1
-    width = -(-64 // n_bands)
-    bands = []
-    for i in range(n_bands):
-        lo = i * width
-        hi = min(64, lo + width)
-        mask = (1 << (hi - lo)) - 1
-        bands.append(F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("dhash", lo).bitwiseAND(F.lit(mask)).alias("value")))
-    keyed = hashes.select("path", "dhash", F.explode(F.array(*bands)).alias("b")).select(
-        "path", "dhash", F.col("b.band").alias("band"), F.col("b.value").alias("value")
-    )
-    reps = keyed.groupBy("band", "value").agg(
-        F.min("path").alias("rep"), F.min_by("dhash", "path").alias("rep_hash"), F.count("*").alias("_n")
-    ).where(F.col("_n") >= 2)
-    links = (
-        keyed.join(reps, ["band", "value"])
-        .where((F.col("path") != F.col("rep")) & (_hamming(F.col("dhash"), F.col("rep_hash")) <= max_distance))
-        .select(F.col("path").alias("a"), F.col("rep").alias("b"))
-        .distinct()
-    )
-    edges = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut_lineage(edges.select(F.col("a").alias("path")).distinct().withColumn("group_id", F.col("path")))
-    for _ in range(max_rounds):
-        proposed = edges.join(labels.withColumnRenamed("path", "b"), "b").select(
-            F.col("a").alias("path"), F.col("group_id").alias("cand")
-        )
-        updated = cut_lineage(
-            labels.join(proposed, "path", "left").groupBy("path").agg(
-                F.least(F.min("group_id"), F.coalesce(F.min("cand"), F.min("group_id"))).alias("group_id")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("group_id", "_old"), "path").where(
-            F.col("group_id") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sized = labels.withColumn("group_size", F.count("*").over(Window.partitionBy("group_id")))
-    return hashes.join(sized, "path").select("path", "label", "dhash", "group_id", "group_size")
+    nodes = saved(hashes.select("path", "label", "dhash"), "difference-hashes")
+    distinct = nodes.select("dhash").distinct()
+    links = None
+    if max_distance > 0:
+        masks = _agreeing_bits(max_distance, 2 * max_distance)
+        keys = [
+            F.struct(F.lit(i).alias("choice"), F.col("dhash").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)
+        ]
+        keyed = distinct.select("dhash", F.explode(F.array(*keys)).alias("k")).select("dhash", "k.choice", "k.bits")
+        a, b = keyed.withColumnRenamed("dhash", "a"), keyed.withColumnRenamed("dhash", "b")
+        close = (F.col("a") < F.col("b")) & (_hamming(F.col("a"), F.col("b")) <= max_distance)
+        same_key = (a["choice"] == b["choice"]) & (a["bits"] == b["bits"])
+        links = connected_components(a.join(b, same_key & close).select("a", "b"))
+    root = F.col("dhash")
+    if links is not None:
+        nodes = nodes.join(links, nodes["dhash"] == links["node"], "left")
+        root = F.coalesce("root", "dhash")
+    nodes = nodes.select("path", "label", "dhash", root.alias("root"))
+    groups = nodes.groupBy("root").agg(F.min("path").alias("group_id"), F.count("*").alias("group_size"))
+    return nodes.join(groups.where("group_size > 1"), "root").select("path", "label", "dhash", "group_id", "group_size")
 
 
 # Column-level forms, for use inside a caller's own select.

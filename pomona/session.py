@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job outputs.
 
-    On a cluster this is ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory), which every executor can reach.  Only when neither is
-    set, as in a local session, a fresh local folder is created and registered
-    as the checkpoint directory so that ``checkpoint()`` works too.
+    This is ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    directory), which every executor can reach.  When neither is set, a local
+    session gets a fresh local folder, registered as the checkpoint directory so
+    that ``checkpoint()`` works too; on a cluster the executors could not share
+    one, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pomona-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

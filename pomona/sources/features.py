@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from pomona.functions.vectors import vector_to_text
 
+#: Every text comes back as it was written: nulls are told from empty texts by a mark of their own.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "lineSep": "\n",
+}
+
 _LEGACY_KEY = "spark.sql.parquet.writeLegacyFormat"
 
 
@@ -57,12 +67,13 @@ def as_text_columns(df: DataFrame, vector_columns: tuple[str, ...]) -> DataFrame
 def export_csv(df: DataFrame, path: str, vector_columns: tuple[str, ...] = ("features", "pca_features")) -> None:
     """Overwrite a CSV folder with a header line, vectors written as text.
 
-    Fields holding commas (every vector) are quoted by the CSV writer.
+    Fields holding commas (every vector), quotes or line breaks are quoted; blanks
+    at the ends of a field stay.
     """
     present = tuple(c for c in vector_columns if c in df.columns)
-    as_text_columns(df, present).write.mode("overwrite").option("header", "true").csv(path)
+    as_text_columns(df, present).write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported CSV folder back, every column as text."""
-    return spark.read.option("header", "true").csv(path)
+    return spark.read.options(**_CSV, multiLine="true").csv(path)

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pomona.llm.components import _saved, connected_components
 from pomona.llm.sketches import REGISTERS, band_keys, estimate_jaccard, registers, shingle_sets
 from pomona.llm.words import WordBlock, mix, text_slices
+from pomona.operators.components import connected_components, saved
 from pomona.session import ship_package
 
 #: Nodes of a crowded bucket that are compared with as many others in one go.
@@ -198,19 +198,19 @@ def group_near_duplicates(
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sketched = _saved(_sketch(rows, shingle), "sketches")
+    sketched = saved(_sketch(rows, shingle), "sketches")
 
     # one node for each distinct set; its sketch is the same whichever text it comes from
     nodes = sketched.where("fp is not null").groupBy("fp").agg(F.min("key").alias("first_key"), F.max("sketch").alias("sketch"))
-    nodes = _saved(nodes, "nodes")
+    nodes = saved(nodes, "nodes")
     bands = _bands(nodes)
     leaders = bands.groupBy("band").agg(F.min("fp").alias("leader"), F.max("fp").alias("last")).where("leader <> last")
-    shared = _saved(bands.join(leaders.select("band", "leader"), "band"), "buckets")
+    shared = saved(bands.join(leaders.select("band", "leader"), "band"), "buckets")
     pairs = shared.where("fp <> leader").select(F.col("leader").alias("a"), F.col("fp").alias("b")).distinct()
 
     involved = shared.select("fp").distinct().join(nodes, "fp")
     chosen = rows.join(involved, F.col("key").eqNullSafe(F.col("first_key")))
-    sets = _saved(_full_sets(chosen, shingle).dropDuplicates(["fp"]), "sets")
+    sets = saved(_full_sets(chosen, shingle).dropDuplicates(["fp"]), "sets")
     side = lambda name: sets.select(
         F.col("fp").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("shingles").alias(f"set_{name}")
     )

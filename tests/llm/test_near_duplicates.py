@@ -4,9 +4,9 @@ import random
 
 import numpy as np
 
-from pomona.llm.components import connected_components
 from pomona.llm.near_duplicates import group_near_duplicates
 from pomona.llm.sketches import estimate_jaccard, merge, registers
+from pomona.operators.components import connected_components
 
 from .rows import documents, lower, random_text, words
 

@@ -18,6 +18,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pomona.functions.paths import relative_path
 from pomona.session import ship_package
@@ -33,11 +34,60 @@ def scan_files(
     return reader.load(root).withColumnRenamed("modificationTime", "modification_time")
 
 
+def is_complete_image(head: bytes, tail: bytes, length: int) -> bool:
+    """Whether a file is a PNG, JPEG, GIF or BMP that does not break off.
+
+    ``head`` and ``tail`` are its first 64 and last 12 bytes.  Decoders fill the
+    missing part of a cut file with grey, so the end has to be looked at.
+    """
+    if head.startswith(b"\x89PNG\r\n\x1a\n"):
+        return tail == b"\x00\x00\x00\x00IEND\xaeB`\x82"
+    if head.startswith(b"\xff\xd8\xff"):
+        return tail.endswith(b"\xff\xd9")
+    if head.startswith((b"GIF87a", b"GIF89a")):
+        return tail.endswith(b";")
+    if head.startswith(b"BM") and len(head) >= 54:
+        number = lambda at, size, signed=False: int.from_bytes(head[at : at + size], "little", signed=signed)
+        if number(30, 4):  # compressed: the header says how long the file is
+            return length >= number(2, 4)
+        row = (number(18, 4, True) * number(28, 2) + 31) // 32 * 4
+        return length >= number(10, 4) + row * abs(number(22, 4, True))
+    return False
+
+
+@F.pandas_udf(BooleanType())
+def complete_file(locations: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Whether the image file at each location (an origin or a path) is complete; reads its two ends only."""
+    from urllib.parse import unquote, urlsplit
+
+    fs = None
+
+    def check(location: str) -> bool:
+        nonlocal fs
+        if location.startswith("file:///") and "%" in location:
+            location = "file:" + unquote(urlsplit(location).path)
+        if location.startswith("file:"):
+            base = "/" + location[5:].lstrip("/")
+            fs = fs or _fs_and_base("/")[0]
+        else:
+            fs, base = _fs_and_base(location)
+        with fs.open_input_file(base) as f:
+            size = f.size()
+            head = f.read(64)
+            f.seek(max(0, size - 12))
+            return is_complete_image(head, f.read(12), size)
+
+    for part in locations:
+        yield part.map(check).astype(bool)
+
+
 def scan_images(
     spark: SparkSession, root: str, glob: str | None = "*.jpg", recursive: bool = True
 ) -> DataFrame:
     """Decoded scan: one ``image`` struct per matching file, failed decodes kept.
 
+    A file that breaks off counts as a failed decode.
+
     A ``count()`` over this scan does not decode anything (the reader skips
     decoding when no column is needed), so counting before embedding is cheap.
     """
@@ -48,7 +98,13 @@ def scan_images(
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root)
+    ship_package(spark)
+    image, none = F.col("image"), F.lit(-1)
+    failed = F.struct(
+        image["origin"].alias("origin"), none.alias("height"), none.alias("width"), none.alias("nChannels"),
+        none.alias("mode"), F.lit(b"").alias("data"),
+    )
+    return reader.load(root).select(F.when(complete_file(image["origin"]), image).otherwise(failed).alias("image"))
 
 
 def _fs_and_base(uri: str):
@@ -97,6 +153,38 @@ def materialize_listing(current: DataFrame, listing_root: str, target_root: str)
     )
 
 
+def copy_files(paths: DataFrame, root: str, target_root: str) -> None:
+    """Copy the files in the ``path`` column, from below ``root`` to the same place below ``target_root``."""
+    ship_package(paths.sparkSession)
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        source, source_base = _fs_and_base(root)
+        target, target_base = _fs_and_base(target_root)
+        n = 0
+        for part in batches:
+            for rel in part["rel"]:
+                goal = f"{target_base}/{rel}"
+                target.create_dir(goal.rsplit("/", 1)[0], recursive=True)
+                with source.open_input_stream(f"{source_base}/{rel}") as old, target.open_output_stream(goal) as new:
+                    while block := old.read(1 << 22):
+                        new.write(block)
+                n += 1
+        yield pd.DataFrame({"n": [n]})
+
+    from pomona.functions.paths import as_file_uri
+
+    paths.select(relative_path("path", as_file_uri(root)).alias("rel")).mapInPandas(copy, "n long").agg(F.sum("n")).collect()
+
+
+def discard_staged(location: str) -> None:
+    """Remove a scratch folder that the calling job made earlier in the same run."""
+    from pyarrow.fs import FileType
+
+    fs, base = _fs_and_base(location)
+    if fs.get_file_info(base).type == FileType.Directory:
+        fs.delete_dir(base)
+
+
 def decode_bytes(spark: SparkSession, rows: DataFrame, listing_root: str, stage_root: str) -> DataFrame:
     """Decode ``path, content`` rows with Spark's image reader: ``path, label, image``.
 

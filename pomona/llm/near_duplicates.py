@@ -113,11 +113,11 @@ def _confirm(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links_in_block(threshold: float):
-    """Links between nodes of different components in one block of a bucket (see ``_crowded``)."""
+    """Links that join the components in one block of a bucket (see ``_crowded``), as few as do."""
 
     def run(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()]
-        fp, root = group["fp"].to_numpy(), group["root"].to_numpy()
+        fp, root = group["fp"].to_numpy(), group["root"].to_numpy().copy()
         side = group["side"].to_numpy()
         sizes = np.array([len(s) for s in sets])
         _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -132,8 +132,11 @@ def _links_in_block(threshold: float):
                 seen[mine] = True
                 both = np.add.reduceat(seen[codes], starts, dtype=np.int64)
                 seen[mine] = False
-                linked = other & (both >= threshold * (sizes + sizes[i] - both) - 1e-9)
-                found += [(fp[i], fp[j]) for j in np.flatnonzero(linked)]
+                linked = np.flatnonzero(other & (both >= threshold * (sizes + sizes[i] - both) - 1e-9))
+                # one link joins two components; more between them would say nothing new
+                joined, first = np.unique(root[linked], return_index=True)
+                found += [(fp[i], fp[j]) for j in linked[first]]
+                root[np.isin(root, joined)] = root[i]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

@@ -43,6 +43,13 @@ from pomona.session import collect_bounded, cut_lineage, ship_package
 MAX_LABELS = 8192
 
 
+def mean_embeddings(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """``path, label, vec``: mean of each path's valid rows, with the least of their labels."""
+    valid = features.where(is_valid_embedding("features", dim)).select("path", "label", to_vector("features").alias("v"))
+    mean = valid.groupBy("path").agg(F.min("label").alias("label"), Summarizer.mean(F.col("v")).alias("m"))
+    return mean.select("path", "label", vector_to_array("m").alias("vec"))
+
+
 def items(features: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """``path, label, vec, unit``: one row per item (mean of its valid rows).
 
@@ -531,15 +538,58 @@ def classify_eval(item_df: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def component_accuracy(item_df: DataFrame, counts: tuple[int, ...]) -> DataFrame:
+    """``k, n_test, n_correct, accuracy`` of a nearest-mean classifier on ``k`` leading components.
+
+    One pass over the held-out items: coordinates in the components' full basis
+    are squared and summed up once, and read off at each ``k``.  Ties go to the
+    least label bytewise; ``accuracy`` is null without held-out items.
+    """
+    from pomona.operators import pca
+
+    spark = item_df.sparkSession
+    ship_package(spark)
+    train, test = item_df.where(~held_out()), item_df.where(held_out())
+    first = train.select(F.size("vec").alias("d")).first()
+    schema = "k int, n_test long, n_correct long"
+    model = None
+    if first is not None:
+        dim = first["d"]
+        labels, means = _centroid_matrix(label_centroids(train))
+        try:
+            basis = pca.fit(train, dim, col="vec", dim=dim).loadings
+        except ValueError:  # a single training item: every basis serves
+            basis = np.eye(dim)
+        model = spark.sparkContext.broadcast((labels, means @ basis, basis))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        labels, means, basis = model.value if model else ([], None, None)
+        for part in batches:
+            correct = dict.fromkeys(counts, 0)
+            for vec, label in zip(part["vec"], part["label"]):
+                if labels:
+                    distance = np.cumsum((means - np.asarray(vec) @ basis) ** 2, axis=1)
+                    for k in counts:
+                        correct[k] += labels[int(np.argmin(distance[:, min(k, len(basis)) - 1]))] == label
+            yield pd.DataFrame({"k": list(counts), "n_test": len(part), "n_correct": [int(correct[k]) for k in counts]})
+
+    scored = test.select("vec", "label").mapInPandas(score, schema)
+    every = spark.createDataFrame([(k, 0, 0) for k in counts], schema)
+    total = scored.unionByName(every).groupBy("k").agg(F.sum("n_test").alias("n_test"), F.sum("n_correct").alias("n_correct"))
+    return total.withColumn("accuracy", F.when(F.col("n_test") > 0, F.col("n_correct") / F.col("n_test")))
+
+
 __all__ = [
     "centroid_confusion",
     "classify_eval",
+    "component_accuracy",
     "held_out",
     "items",
     "kmeans_from_centroids",
     "knn",
     "label_centroids",
     "label_outliers",
+    "mean_embeddings",
     "nearest_centroid",
     "pairs_above",
     "top_per_group",

@@ -140,3 +140,34 @@ def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame
     stage = fresh_path(spark, "staged-tree") + "/" + COLLECTION_ROOT.rstrip("/").rsplit("/", 1)[-1]
     current = L.current_rows(read_listing(spark, tables_dir))
     return stage_and_scan(spark, current, COLLECTION_ROOT, stage)
+
+
+def label_key(label) -> F.Column:
+    """A folder-safe name for a label: equal exactly for labels of equal bytes."""
+    return F.coalesce(F.md5(label), F.lit("none"))
+
+
+def store_by_label(files: DataFrame, out: str) -> None:
+    """Write labelled files as one table divided by label, replacing what ``out`` held.
+
+    Folders carry a digest of the label and the label itself stays a column, so
+    no label is trimmed, folded or read back as a number.  Rows are spread over
+    tasks by label with large labels split, so each stored file holds many images.
+    """
+    keyed = files.withColumn("label_key", label_key(F.col("label")))
+    keyed.hint("rebalance", "label_key").write.mode("overwrite").partitionBy("label_key").parquet(out)
+
+
+def read_label(spark: SparkSession, stored: str, label: str) -> DataFrame:
+    """The files of one label; other labels' files are not read."""
+    rows = spark.read.parquet(stored).where(F.col("label_key") == label_key(F.lit(label)))
+    return rows.where(F.col("label") == label).drop("label_key")
+
+
+def store_images_by_label(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Pack the image files into a table divided by class and read it back."""
+    out = out or fresh_path(spark, "images-by-label")
+    files = _image_files(spark, tables_dir, with_content=True)
+    columns = ["path", "label", "modification_time", "length", "content"]
+    store_by_label(files.withColumn("label", label_from_path("path")).select(*columns), out)
+    return spark.read.parquet(out).select(*columns)

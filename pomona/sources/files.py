@@ -176,12 +176,18 @@ def copy_files(paths: DataFrame, root: str, target_root: str) -> None:
     paths.select(relative_path("path", as_file_uri(root)).alias("rel")).mapInPandas(copy, "n long").agg(F.sum("n")).collect()
 
 
-def discard_staged(location: str) -> None:
-    """Remove a scratch folder that the calling job made earlier in the same run."""
+def table_exists(location: str) -> bool:
+    """Whether anything is stored at a folder."""
     from pyarrow.fs import FileType
 
     fs, base = _fs_and_base(location)
-    if fs.get_file_info(base).type == FileType.Directory:
+    return fs.get_file_info(base).type == FileType.Directory
+
+
+def discard_staged(location: str) -> None:
+    """Remove a scratch folder that the calling job made earlier in the same run."""
+    if table_exists(location):
+        fs, base = _fs_and_base(location)
         fs.delete_dir(base)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pomona.functions.paths import has_hidden_part, label_from_path, matches_image_name
+from pomona.operators.components import saved
 
 LISTING_COLUMNS = ("path", "modification_time", "length", "content")
 
@@ -139,6 +140,8 @@ def current_digests(listing: DataFrame) -> DataFrame:
         F.col("_r._top.content_sha256").alias("content_sha256"),
         F.col("_r._top.length").alias("length"),
     )
+    # written once, as both the test for ties and the result would read all bytes again
+    per_path = saved(per_path, "digests")
     settled = per_path.where(F.col("_d_lo") == F.col("content_sha256")).drop("_d_lo")
     ambiguous = per_path.where(F.col("_d_lo") != F.col("content_sha256")).select("path", "modification_time")
     if ambiguous.isEmpty():

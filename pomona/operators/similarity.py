@@ -168,8 +168,10 @@ def centroid_confusion(centroids: DataFrame) -> DataFrame:
 
 def label_outliers(item_df: DataFrame, m: int = 3) -> DataFrame:
     """Per label, the ``m`` items least similar to the label's centroid."""
-    cents = label_centroids(item_df).select("label", "centroid")
-    scored = item_df.join(cents, "label").select("label", "path", _cosine("vec", "centroid").alias("similarity"))
+    labels, means = _centroid_matrix(label_centroids(item_df))  # of checked size, so it can be broadcast
+    rows = [(label, mean.tolist()) for label, mean in zip(labels, means)]
+    cents = item_df.sparkSession.createDataFrame(rows, "label string, centroid array<double>")
+    scored = item_df.join(F.broadcast(cents), "label").select("label", "path", _cosine("vec", "centroid").alias("similarity"))
     ranked = top_per_group(scored, ["label"], [F.asc("similarity"), F.asc("path")], m, "path")
     return ranked.select("label", "rank", "path", "similarity")
 
@@ -259,10 +261,37 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20, checkpoint_e
 # Cell-pruned block search
 
 
+#: Distances held at once while items are compared with cell centres.
+_ROUTE_VALUES = 1 << 22
+
+
+def _distances(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Distances of rows to all centres, a few rows at a time: (first row, rows x centres)."""
+    c2 = (centres * centres).sum(axis=1)
+    step = max(1, _ROUTE_VALUES // len(centres))
+    for start in range(0, len(x), step):
+        part = x[start : start + step]
+        d2 = (part * part).sum(axis=1)[:, None] - 2 * part @ centres.T + c2[None, :]
+        yield start, np.sqrt(np.clip(d2, 0, None))
+
+
+#: Items that cell centres are trained on, at most.
+MAX_TRAINING_ROWS = 200_000
+
+
+def _centres(x: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
+    """k-means centres of a sample, started at rows spread over it; empty ones are left out."""
+    centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)]
+    for _ in range(rounds):
+        nearest = np.concatenate([d.argmin(axis=1) for _, d in _distances(x, centres)])
+        order = np.argsort(nearest, kind="stable")
+        starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+        centres = np.add.reduceat(x[order], starts) / np.diff(np.append(starts, len(x)))[:, None]
+    return centres
+
+
 def build_cells(
     item_df: DataFrame,
-    cell_rows: int = 4096,
-    max_cells: int = 65536,
     seed: int = 11,
     train_per_cell: int = 64,
     route_dims: int = 64,
@@ -273,8 +302,8 @@ def build_cells(
     the unit vectors (their leading principal directions).  A projection never
     lengthens a distance, so a lower bound computed there is a valid lower bound
     in the full space and exact search stays exact; meanwhile the broadcast
-    centres are ``cells x route_dims`` instead of ``cells x d``, which lets the
-    cell count grow with the data.  ``cells_df`` is ``path, label, unit, proj,
+    centres are ``cells x route_dims`` instead of ``cells x d``.  The number of
+    cells grows with the square root of the item count, by one rule at every size.  ``cells_df`` is ``path, label, unit, proj,
     cell, centre_dist``; centres and radii are in the projected space.
     """
     from pomona.operators import pca as pca_ops
@@ -284,8 +313,8 @@ def build_cells(
     first = item_df.select(F.size("unit").alias("d")).first()
     dim = int(first["d"]) if first else 1
     r = min(route_dims, dim)
-    n_cells = int(min(max_cells, max(1, math.ceil(n / cell_rows))))
-    single = n_cells == 1 or n < 3
+    n_cells = math.ceil(math.sqrt(n) / 4)
+    single = n < 3  # too few for a projection
     basis = None if single else pca_ops.fit(item_df.select(F.col("unit").alias("features")), k=r, dim=dim).loadings
     bc_basis = spark.sparkContext.broadcast(basis)
 
@@ -302,31 +331,25 @@ def build_cells(
         projected = item_df.withColumn("proj", F.col("unit"))
     else:
         projected = item_df.withColumn("proj", F.pandas_udf(project, T.ArrayType(T.DoubleType()))("unit"))
-    vec = projected.withColumn("_v", array_to_vector("proj"))
     if single:
-        mean = vec.groupBy(F.lit(1)).agg(Summarizer.mean(F.col("_v")).alias("m")).first()
+        mean = projected.withColumn("_v", array_to_vector("proj")).groupBy(F.lit(1)).agg(Summarizer.mean(F.col("_v")).alias("m")).first()
         centres = np.asarray(mean["m"].toArray())[None, :] if mean is not None else np.zeros((1, dim))
     else:
-        from pyspark.ml.clustering import KMeans
-
         # Cells only partition the search (results never depend on them), so the
-        # centres are trained on a sample of about train_per_cell items per cell.
-        fraction = min(1.0, train_per_cell * n_cells / n)
-        model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_v").fit(vec.sample(fraction, seed))
-        centres = np.array([np.asarray(c) for c in model.clusterCenters()])
+        # centres are trained on a bounded sample.
+        wanted = min(MAX_TRAINING_ROWS, train_per_cell * n_cells)
+        drawn = projected.select("proj").sample(min(1.0, 1.2 * wanted / n), seed).limit(wanted).toPandas()["proj"]
+        centres = _centres(np.stack(drawn.to_numpy()), n_cells) if len(drawn) else np.zeros((1, r))
     bc = spark.sparkContext.broadcast(centres)
 
     def nearest_cell(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        c = bc.value
-        c2 = (c * c).sum(axis=1)
         for rows in batches:
             if len(rows) == 0:
                 yield pd.DataFrame({"cell": [], "centre_dist": []})
                 continue
-            x = np.stack(rows.to_numpy())
-            d2 = np.clip((x * x).sum(axis=1)[:, None] - 2 * x @ c.T + c2[None, :], 0, None)
-            best = np.argmin(d2, axis=1)
-            yield pd.DataFrame({"cell": best.astype(np.int32), "centre_dist": np.sqrt(d2[np.arange(len(x)), best])})
+            near = [(d.argmin(axis=1), d.min(axis=1)) for _, d in _distances(np.stack(rows.to_numpy()), bc.value)]
+            best, distance = (np.concatenate(part) for part in zip(*near))
+            yield pd.DataFrame({"cell": best.astype(np.int32), "centre_dist": distance})
 
     schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("centre_dist", T.DoubleType())])
     cells = cut_lineage(
@@ -336,7 +359,7 @@ def build_cells(
         )
     )
     stats = collect_bounded(
-        cells.groupBy("cell").agg(F.max("centre_dist").alias("r"), F.count("*").alias("n")), max_cells, "cells"
+        cells.groupBy("cell").agg(F.max("centre_dist").alias("r"), F.count("*").alias("n")), len(centres), "cells"
     )
     radii = np.zeros(len(centres))
     sizes = np.zeros(len(centres), dtype=np.int64)
@@ -358,7 +381,7 @@ def _block_search(
     """
     m_counts = members.groupBy("cell").agg(F.count("*").alias("_nm"))
     q_counts = queries.groupBy("cell").agg(F.count("*").alias("_nq"))
-    # one small row per cell (at most build_cells' max_cells), so it is broadcast
+    # one small row per cell (the square root of the item count), so it is broadcast
     layout = F.broadcast(
         m_counts.join(q_counts, "cell").select(
             "cell",
@@ -415,49 +438,48 @@ def _block_search(
     return both.groupBy("cell", "mb", "qb").applyInPandas(search, "qpath string, npath string, similarity double")
 
 
-def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, bound_col: str | None,
-                 fixed_bound: float | None, probes: int | None) -> DataFrame:
+def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
+                 bound_col: str | None = None, fixed_bound: float | None = None,
+                 probes: tuple[int, int] | None = None) -> DataFrame:
     """For each query, the cells it must search: ``qpath, qunit, cell``.
 
     Distances to centres are taken in the projected space; since projecting
     never lengthens a distance, ``max(|q - c| - radius, 0)`` there bounds the
-    full-space distance to every member of the cell from below.
+    full-space distance to every member of the cell from below.  ``probes`` asks
+    for the nearest cells instead: at least so many, holding at least so many items.
+    Only paths and cells leave the routing; vectors are joined afterwards.
     """
     spark = cells.sparkSession
-    bc = spark.sparkContext.broadcast((centres, radii))
+    bc = spark.sparkContext.broadcast((centres, radii, sizes))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c, r = bc.value
-        c2 = (c * c).sum(axis=1)
+        c, r, n = bc.value
         for part in batches:
             if len(part) == 0:
                 continue
-            x = np.stack(part["proj"].to_numpy())
-            units = part["unit"].to_numpy()
-            d = np.sqrt(np.clip((x * x).sum(axis=1)[:, None] - 2 * x @ c.T + c2[None, :], 0, None))
             own = part["cell"].to_numpy()
-            rows_p, rows_u, rows_c = [], [], []
-            for i in range(len(x)):
-                if probes is not None:
-                    chosen = np.argsort(d[i], kind="stable")[:probes]
-                else:
+            for start, d in _distances(np.stack(part["proj"].to_numpy()), c):
+                chosen = []
+                for i, row in enumerate(d, start):
+                    if probes is not None:
+                        order = np.argsort(row, kind="stable")
+                        enough = int(np.searchsorted(np.cumsum(n[order]), probes[1])) + 1
+                        chosen.append(order[: max(probes[0], enough)])
+                        continue
                     bound = fixed_bound if fixed_bound is not None else part[bound_col].iloc[i]
-                    lower = np.maximum(d[i] - r, 0.0)
-                    chosen = np.nonzero(lower <= bound + 1e-9)[0]
+                    near = np.maximum(row - r, 0.0) <= bound + 1e-9
                     if fixed_bound is None:
-                        chosen = chosen[chosen != own[i]]
-                for cc in chosen:
-                    rows_p.append(part["path"].iloc[i])
-                    rows_u.append(units[i])
-                    rows_c.append(int(cc))
-            yield pd.DataFrame({
-                "qpath": pd.Series(rows_p, dtype=object),
-                "qunit": pd.Series(rows_u, dtype=object),
-                "cell": np.asarray(rows_c, dtype=np.int32),
-            })
+                        near[own[i]] = False
+                    chosen.append(np.flatnonzero(near))
+                paths = part["path"].to_numpy()[start : start + len(d)]
+                yield pd.DataFrame({
+                    "qpath": np.repeat(paths, [len(x) for x in chosen]),
+                    "cell": np.concatenate(chosen).astype(np.int32),
+                })
 
-    cols = ["path", "unit", "proj", "cell"] + ([bound_col] if bound_col else [])
-    return cells.select(*cols).mapInPandas(route, "qpath string, qunit array<double>, cell int")
+    cols = ["path", "proj", "cell"] + ([bound_col] if bound_col else [])
+    routed = cells.select(*cols).mapInPandas(route, "qpath string, cell int")
+    return routed.join(cells.select(F.col("path").alias("qpath"), F.col("unit").alias("qunit")), "qpath")
 
 
 def _best_k(pairs: DataFrame, k: int) -> DataFrame:
@@ -467,14 +489,18 @@ def _best_k(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, block_rows: int = 2048,
-        cell_rows: int = 4096, route_dims: int = 64) -> DataFrame:
-    """Each item's ``k`` most similar other items: ``path, rank, neighbor_path, similarity``."""
+def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, candidates: int = 4096,
+        block_rows: int = 2048, route_dims: int = 64) -> DataFrame:
+    """Each item's ``k`` most similar other items: ``path, rank, neighbor_path, similarity``.
+
+    The approximate search compares an item with its ``probes`` nearest cells,
+    and with more of them until ``candidates`` items have been seen.
+    """
     ship_package(item_df.sparkSession)
-    cells, centres, radii, sizes = build_cells(item_df, cell_rows, route_dims=route_dims)
+    cells, centres, radii, sizes = build_cells(item_df, route_dims=route_dims)
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     if not exact:
-        routed = _route_cells(cells, centres, radii, None, None, probes)
+        routed = _route_cells(cells, centres, radii, sizes, probes=(probes, candidates))
         found = _best_k(_block_search(routed, members, k, None, block_rows), k)
     else:
         own = cells.select(F.col("path").alias("qpath"), F.col("unit").alias("qunit"), "cell")
@@ -486,25 +512,25 @@ def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, blo
         with_bound = cells.join(kth.withColumnRenamed("qpath", "path"), "path", "left").withColumn(
             "_bound", F.coalesce(bound, F.lit(2.0))
         )
-        routed = _route_cells(with_bound, centres, radii, "_bound", None, None)
+        routed = _route_cells(with_bound, centres, radii, sizes, "_bound")
         more = _block_search(routed, members, k, None, block_rows)
         found = _best_k(first.select("qpath", "npath", "similarity").unionByName(more), k)
     return found.select(F.col("qpath").alias("path"), "rank", F.col("npath").alias("neighbor_path"), "similarity")
 
 
-def pairs_above(item_df: DataFrame, threshold: float, block_rows: int = 2048, cell_rows: int = 4096) -> DataFrame:
+def pairs_above(item_df: DataFrame, threshold: float, block_rows: int = 2048) -> DataFrame:
     """Every unordered pair of items with cosine at least ``threshold``.
 
     ``path_a < path_b``, ``similarity``, ``same_label``.
     """
     ship_package(item_df.sparkSession)
-    cells, centres, radii, sizes = build_cells(item_df, cell_rows)
+    cells, centres, radii, sizes = build_cells(item_df)
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
-    routed = _route_cells(cells, centres, radii, None, radius, None)
+    routed = _route_cells(cells, centres, radii, sizes, fixed_bound=radius)
     found = _block_search(routed, members, None, threshold - 1e-12, block_rows)
     ordered = found.where(F.col("qpath") < F.col("npath")).dropDuplicates(["qpath", "npath"])
-    labels = item_df.select("path", "label")
+    labels = cells.select("path", "label")
     return (
         ordered.join(labels.withColumnRenamed("path", "qpath").withColumnRenamed("label", "la"), "qpath")
         .join(labels.withColumnRenamed("path", "npath").withColumnRenamed("label", "lb"), "npath")

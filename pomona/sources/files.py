@@ -81,6 +81,10 @@ def complete_file(locations: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield part.map(check).astype(bool)
 
 
+# Spark copies a deterministic function into every filter and projection that uses its result
+complete_file = complete_file.asNondeterministic()
+
+
 def scan_images(
     spark: SparkSession, root: str, glob: str | None = "*.jpg", recursive: bool = True
 ) -> DataFrame:

@@ -39,7 +39,8 @@ def test_extraction_runs_one_arrow_udf_without_shuffle(spark, tmp_path):
     images = X.labelled_images(spark, str(tmp_path / "Coll"))
     plan = _plan(X.embed_images(spark, images.where("label = 'A'")))
     tree = plan.split("\n\n")[0]
-    assert tree.count("ArrowEvalPython") == 1
+    # one looks at the ends of each file, one embeds
+    assert tree.count("ArrowEvalPython") == 2
     assert "BatchEvalPython" not in plan
     assert "Exchange" not in tree
     # the filter sits below the UDF in the tree, so it runs first

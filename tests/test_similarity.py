@@ -43,12 +43,12 @@ def sf01(data_root):
     return f"{data_root}/sf0.1"
 
 
-@pytest.mark.parametrize("cell_rows,block_rows,route_dims", [(4096, 2048, 64), (40, 16, 64), (25, 16, 8)])
-def test_exact_knn_matches_brute_force(spark, sf01, cell_rows, block_rows, route_dims):
+@pytest.mark.parametrize("block_rows,route_dims", [(2048, 64), (16, 64), (16, 8)])
+def test_exact_knn_matches_brute_force(spark, sf01, block_rows, route_dims):
     paths, _, vecs = _items(sf01)
     want, _ = _brute_knn(paths, vecs, 5)
     it = S.items(spark.read.parquet(f"{sf01}/image_features.parquet"))
-    got = S.knn(it, 5, exact=True, cell_rows=cell_rows, block_rows=block_rows, route_dims=route_dims).collect()
+    got = S.knn(it, 5, exact=True, block_rows=block_rows, route_dims=route_dims).collect()
     by_path = {}
     for r in got:
         by_path.setdefault(r["path"], {})[r["rank"]] = (r["neighbor_path"], r["similarity"])
@@ -65,7 +65,7 @@ def test_approx_knn_recall(spark, sf01):
     paths, _, vecs = _items(sf01)
     want, sims = _brute_knn(paths, vecs, 5)
     it = S.items(spark.read.parquet(f"{sf01}/image_features.parquet"))
-    got = S.knn(it, 5, exact=False, probes=2, cell_rows=40, block_rows=16).collect()
+    got = S.knn(it, 5, exact=False, probes=3, candidates=1, block_rows=16).collect()
     found = {}
     index = {p: i for i, p in enumerate(paths)}
     for r in got:
@@ -76,8 +76,8 @@ def test_approx_knn_recall(spark, sf01):
     assert recall >= 0.9
 
 
-@pytest.mark.parametrize("cell_rows", [4096, 30])
-def test_near_duplicates_match_brute_force(spark, sf01, cell_rows):
+@pytest.mark.parametrize("block_rows", [2048, 16])
+def test_near_duplicates_match_brute_force(spark, sf01, block_rows):
     paths, labels, vecs = _items(sf01)
     _, sims = _brute_knn(paths, vecs, 1)
     want = {
@@ -87,7 +87,7 @@ def test_near_duplicates_match_brute_force(spark, sf01, cell_rows):
         if paths[i].encode() < paths[j].encode() and sims[i, j] >= 0.995
     }
     it = S.items(spark.read.parquet(f"{sf01}/image_features.parquet"))
-    got = S.pairs_above(it, 0.995, block_rows=16, cell_rows=cell_rows).collect()
+    got = S.pairs_above(it, 0.995, block_rows=block_rows).collect()
     assert {(r["path_a"], r["path_b"]) for r in got} == want
     lab = dict(zip(paths, labels))
     for r in got:

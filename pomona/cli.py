@@ -17,6 +17,7 @@ Every path may be a local folder or any Hadoop URI.  The session comes from
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import os
 import sys
@@ -78,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name")
     rep.add_argument("tables_dir")
     rep.add_argument("out")
+    rep.add_argument("--root", help="root of the listed collection, as written in its paths")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pomona-{args.command}").getOrCreate()
@@ -107,7 +109,11 @@ def main(argv: list[str] | None = None) -> int:
         reports = _reports()
         if args.name not in reports:
             parser.error(f"unknown report {args.name!r}; choose from {', '.join(sorted(reports))}")
-        reports[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
+        report = reports[args.name]
+        takes_root = "root" in inspect.signature(report).parameters
+        if args.root and not takes_root:
+            parser.error(f"report {args.name!r} does not depend on a collection root")
+        report(spark, args.tables_dir, **({"root": args.root} if args.root else {})).write.mode("overwrite").parquet(args.out)
         summary = {"report": args.name, "out": args.out}
     print(json.dumps(summary))
     return 0

@@ -24,19 +24,19 @@ from pomona.sources.tables import read_listing
 COLLECTION_ROOT = "file:/data/produce/Test"
 
 
-def _image_files(spark: SparkSession, tables_dir: str, with_content: bool | str = False) -> DataFrame:
-    return L.image_files(read_listing(spark, tables_dir), COLLECTION_ROOT, with_content)
+def _image_files(spark: SparkSession, tables_dir: str, with_content: bool | str = False, root: str = COLLECTION_ROOT) -> DataFrame:
+    return L.image_files(read_listing(spark, tables_dir), root, with_content)
 
 
-def count_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_images(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """How many image files (and bytes) the extraction job would embed."""
-    return P.count_images(_image_files(spark, tables_dir))
+    return P.count_images(_image_files(spark, tables_dir, root=root))
 
 
-def filter_image_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_image_glob(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Listing rows that pass the scan's name filter, repeats included, undecoded."""
     listing = read_listing(spark, tables_dir)
-    return listing.where(L.image_name_rule("path", COLLECTION_ROOT) & (F.col("length") > 0))
+    return listing.where(L.image_name_rule("path", root) & (F.col("length") > 0))
 
 
 def label_image_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,19 +44,19 @@ def label_image_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listing(spark, tables_dir).select("path", label_from_path("path").alias("label"))
 
 
-def label_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_file_counts(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Image files per class label."""
-    return P.label_counts(_image_files(spark, tables_dir))
+    return P.label_counts(_image_files(spark, tables_dir, root=root))
 
 
-def label_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_balance_report(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Image files per label beside the mean over labels."""
-    return P.label_balance(_image_files(spark, tables_dir))
+    return P.label_balance(_image_files(spark, tables_dir, root=root))
 
 
-def largest_labels(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def largest_labels(spark: SparkSession, tables_dir: str, n: int = 10, root: str = COLLECTION_ROOT) -> DataFrame:
     """The ``n`` classes with the most image files."""
-    return P.largest_labels(_image_files(spark, tables_dir), n)
+    return P.largest_labels(_image_files(spark, tables_dir, root=root), n)
 
 
 def listing_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ def listing_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extension_profile(L.current_metadata(read_listing(spark, tables_dir)))
 
 
-def daily_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_new_files(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Image files and bytes per UTC day of modification."""
-    return P.daily_arrivals(_image_files(spark, tables_dir))
+    return P.daily_arrivals(_image_files(spark, tables_dir, root=root))
 
 
 def current_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,10 +80,11 @@ def rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def files_changed_since(
-    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01 00:00:00"
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01 00:00:00",
+    root: str = COLLECTION_ROOT,
 ) -> DataFrame:
     """Image files whose current modification time is at or after ``cutoff`` (UTC)."""
-    files = _image_files(spark, tables_dir)
+    files = _image_files(spark, tables_dir, root=root)
     cut = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
     cut_micros = int(cut.timestamp()) * 1_000_000 + cut.microsecond
     return files.where(F.unix_micros("modification_time") >= F.lit(cut_micros)).select(
@@ -91,29 +92,29 @@ def files_changed_since(
     )
 
 
-def content_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def content_duplicate_groups(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Identical bytes stored under more than one path."""
-    return P.content_duplicates(_image_files(spark, tables_dir, with_content="digest"))
+    return P.content_duplicates(_image_files(spark, tables_dir, with_content="digest", root=root))
 
 
-def folder_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def folder_size_report(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Image files and bytes per class label."""
-    return P.folder_sizes(_image_files(spark, tables_dir))
+    return P.folder_sizes(_image_files(spark, tables_dir, root=root))
 
 
-def label_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_name_variants(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Class folders whose names differ only by case, outer blanks or normalisation."""
-    return P.label_variants(_image_files(spark, tables_dir))
+    return P.label_variants(_image_files(spark, tables_dir, root=root))
 
 
-def approx_distinct_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_contents(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """HyperLogLog estimate of distinct image contents."""
-    return P.approx_distinct_contents(_image_files(spark, tables_dir, with_content="digest"))
+    return P.approx_distinct_contents(_image_files(spark, tables_dir, with_content="digest", root=root))
 
 
-def heavy_labels_approx(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+def heavy_labels_approx(spark: SparkSession, tables_dir: str, min_share: float = 0.05, root: str = COLLECTION_ROOT) -> DataFrame:
     """Labels holding at least ``min_share`` of the image files."""
-    return P.heavy_labels(_image_files(spark, tables_dir), min_share)
+    return P.heavy_labels(_image_files(spark, tables_dir, root=root), min_share)
 
 
 def write_content_index(files: DataFrame, out: str) -> DataFrame:
@@ -122,13 +123,13 @@ def write_content_index(files: DataFrame, out: str) -> DataFrame:
     return files.sparkSession.read.parquet(out)
 
 
-def content_hash_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def content_hash_index(spark: SparkSession, tables_dir: str, out: str | None = None, root: str = COLLECTION_ROOT) -> DataFrame:
     """Index every image file by a SHA-256 of its bytes, stored as Parquet."""
     out = out or fresh_path(spark, "content-index")
-    return write_content_index(_image_files(spark, tables_dir, with_content="digest"), out)
+    return write_content_index(_image_files(spark, tables_dir, with_content="digest", root=root), out)
 
 
-def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Write each listed path's current bytes as a real folder tree, then scan it.
 
     The fresh staging folder stands for the collection root (it is named like
@@ -137,9 +138,9 @@ def stage_and_scan_image_tree(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     from pomona.plans.extraction import stage_and_scan
 
-    stage = fresh_path(spark, "staged-tree") + "/" + COLLECTION_ROOT.rstrip("/").rsplit("/", 1)[-1]
+    stage = fresh_path(spark, "staged-tree") + "/" + root.rstrip("/").rsplit("/", 1)[-1]
     current = L.current_rows(read_listing(spark, tables_dir))
-    return stage_and_scan(spark, current, COLLECTION_ROOT, stage)
+    return stage_and_scan(spark, current, root, stage)
 
 
 def label_key(label) -> F.Column:
@@ -164,10 +165,10 @@ def read_label(spark: SparkSession, stored: str, label: str) -> DataFrame:
     return rows.where(F.col("label") == label).drop("label_key")
 
 
-def store_images_by_label(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def store_images_by_label(spark: SparkSession, tables_dir: str, out: str | None = None, root: str = COLLECTION_ROOT) -> DataFrame:
     """Pack the image files into a table divided by class and read it back."""
     out = out or fresh_path(spark, "images-by-label")
-    files = _image_files(spark, tables_dir, with_content=True)
+    files = _image_files(spark, tables_dir, with_content=True, root=root)
     columns = ["path", "label", "modification_time", "length", "content"]
     store_by_label(files.withColumn("label", label_from_path("path")).select(*columns), out)
     return spark.read.parquet(out).select(*columns)

@@ -92,13 +92,13 @@ def dedupe_feature_table(spark: SparkSession, tables_dir: str, out: str | None =
     return dedupe(spark, read_feature_table(spark, tables_dir), out)
 
 
-def _image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.image_files(read_listing(spark, tables_dir), COLLECTION_ROOT)
+def _image_files(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
+    return L.image_files(read_listing(spark, tables_dir), root)
 
 
-def extraction_coverage_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extraction_coverage_by_label(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Per label, the share of image files that already have a valid embedding."""
-    files = _image_files(spark, tables_dir).select("path", label_from_path("path").alias("label"))
+    files = _image_files(spark, tables_dir, root=root).select("path", label_from_path("path").alias("label"))
     done = FT.valid_paths(read_feature_table(spark, tables_dir)).withColumn("_has", F.lit(1))
     return (
         files.join(done, "path", "left")
@@ -108,18 +108,18 @@ def extraction_coverage_by_label(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def pending_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pending_extraction(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Image files with no valid stored embedding for their exact path."""
-    files = _image_files(spark, tables_dir)
+    files = _image_files(spark, tables_dir, root=root)
     done = FT.valid_paths(read_feature_table(spark, tables_dir))
     return files.join(done, "path", "left_anti").select(
         "path", label_from_path("path").alias("label"), "modification_time"
     )
 
 
-def orphan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_features(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """Stored feature paths that are no longer image files in the listing."""
-    files = _image_files(spark, tables_dir).select("path")
+    files = _image_files(spark, tables_dir, root=root).select("path")
     stored = read_feature_table(spark, tables_dir).groupBy("path").agg(
         F.min("label").alias("label"), F.count("*").alias("n_rows")
     )
@@ -139,7 +139,7 @@ def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.daily_drift(read_feature_table(spark, tables_dir), times)
 
 
-def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collection_health_report(spark: SparkSession, tables_dir: str, root: str = COLLECTION_ROOT) -> DataFrame:
     """One-row summary: what the scan keeps, rejects and has already embedded.
 
     One pass over the listing: bytes are fingerprinted where they are read and
@@ -167,7 +167,7 @@ def collection_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("_key").alias("_key"),
         )
     )
-    reason = L.rejection_reason("path", L.key_length(F.col("_key")), COLLECTION_ROOT)
+    reason = L.rejection_reason("path", L.key_length(F.col("_key")), root)
     classified = per_path.select(
         "path", "_rows", "_rewritten", reason.alias("reason"), F.lit(True).alias("_listed")
     )

@@ -7,19 +7,19 @@ import numpy as np
 from pomona.llm.words import WordBlock, whole_windows, window_hashes
 
 
-def winnow(block: WordBlock, hashes: np.ndarray, size: int, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of the chosen ``size``-word grams.
+def window_anchors(block: WordBlock, hashes: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(windows, anchors, grams): first words of all windows, of the anchor of each, and the hashes of all grams.
 
-    Of each ``guarantee - size + 1`` consecutive grams of a text the smallest hash
-    is chosen, the last of equal ones.  So two passages of at least ``guarantee``
-    equal words hold the same anchor at the same place.
+    The anchor of ``window`` words is the ``size``-word gram in it with the smallest
+    hash, the last of equal ones, so equal windows have the same anchor at the
+    same place.
     """
-    span = guarantee - size + 1
     grams = window_hashes(hashes, size)
-    if len(grams) < span:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    inside = whole_windows(block.first, guarantee)
-    # minimum of each span by doubling, keeping the last place of equal values
+    starts = np.flatnonzero(whole_windows(block.first, window))
+    if not len(starts):
+        return starts, starts, grams
+    # minimum of each run of grams by doubling
+    span = window - size + 1
     best = np.arange(len(grams))
     width = 1
     while width < span:
@@ -27,5 +27,11 @@ def winnow(block: WordBlock, hashes: np.ndarray, size: int, guarantee: int) -> t
         left, right = best[:-step], best[step:]
         best = np.where(grams[left] < grams[right], left, right)
         width += step
-    chosen = np.unique(best[: len(inside)][inside])
+    return starts, best[starts], grams
+
+
+def winnow(block: WordBlock, hashes: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of all anchors; passages of ``window`` equal words share one."""
+    _, anchors, grams = window_anchors(block, hashes, size, window)
+    chosen = np.unique(anchors)
     return chosen, grams[chosen]

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pomona.llm.anchors import winnow
-from pomona.llm.words import WordBlock, text_slices, whole_windows, window_hashes
+from pomona.llm.anchors import window_anchors, winnow
+from pomona.llm.words import WordBlock, text_slices, window_hashes
 from pomona.session import ship_package
 
 #: Words of an anchor.
@@ -54,7 +54,7 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _extend(seeded: DataFrame, window: int) -> DataFrame:
-    """``(window, fp, pos)`` of each window of words that holds one of the text's shared anchors."""
+    """``(window, fp, pos)`` of each window of words whose own anchor another place has too."""
     size = min(ANCHOR, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +62,12 @@ def _extend(seeded: DataFrame, window: int) -> DataFrame:
             for row, part in text_slices(batch.column(1)):
                 block = WordBlock(part)
                 owner, anchor = _flat(batch.column(2).slice(row, len(part)))
-                hashes = window_hashes(block.hashes(), window)
-                near = np.zeros(len(block) + 1, np.int32)
-                np.add.at(near, block.first[owner] + np.maximum(0, anchor + size - window), 1)
-                np.add.at(near, block.first[owner] + anchor + 1, -1)
-                start = np.flatnonzero((np.cumsum(near)[: len(hashes)] > 0) & whole_windows(block.first, window))
+                hashes = block.hashes()
+                shared = np.zeros(len(block), bool)
+                shared[block.first[owner] + anchor] = True
+                start, own_anchor, _ = window_anchors(block, hashes, size, window)
+                start = start[shared[own_anchor]]
+                hashes = window_hashes(hashes, window)
                 owner = np.searchsorted(block.first, start, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -122,22 +123,25 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     texts of their own.
     """
     ship_package(docs.sparkSession)
+    key_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("fp"))
     copies = rows.groupBy("fp").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("first_key"))
 
     # equal texts have equal fingerprints, so their anchors count as one place
     anchors = _find_anchors(rows.select("fp", "text"), window)
-    place = F.xxhash64("fp", "pos")
+    place = F.col("fp").bitwiseXOR(F.col("pos").cast("long"))
     shared = anchors.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
     seeds = anchors.join(shared.select("anchor"), "anchor").groupBy("fp").agg(F.collect_set("pos").alias("anchors"))
 
     # one of each group of equal texts stands for all of them
     seeds = seeds.join(copies, "fp").select("fp", "first_key", "anchors")
-    seeded = rows.join(seeds, "fp").where(F.col("key").eqNullSafe(F.col("first_key"))).select("fp", "text", "anchors")
+    # not written as key = first_key, which would join on both and shuffle the texts once more than needed
+    stands = F.least("key", "first_key").eqNullSafe(F.greatest("key", "first_key"))
+    seeded = rows.join(seeds, "fp").where(stands).select("fp", "text", "anchors")
     windows = _extend(seeded, window)
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     starts = windows.join(repeated, "window").groupBy("fp").agg(F.collect_set("pos").alias("starts"))
 
     marks = copies.where("copies > 1").select("fp", "copies").join(starts, "fp", "full")
     marked = rows.join(marks, "fp", "left").select("key", "text", "copies", "starts")
-    return _remove(marked, window, docs.schema[key].dataType.simpleString()).withColumnRenamed("key", key)
+    return _remove(marked, window, key_type).withColumnRenamed("key", key)

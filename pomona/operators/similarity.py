@@ -279,6 +279,20 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.nda
 MAX_TRAINING_ROWS = 200_000
 
 
+#: Items that the routing projection is found from, at most; any projection keeps the search exact.
+BASIS_ROWS = 4096
+
+
+def _leading_directions(x: np.ndarray, k: int, seed: int, rounds: int = 3) -> np.ndarray:
+    """``k`` orthonormal columns close to the leading principal directions, by subspace iteration."""
+    x = x - x.mean(axis=0) if len(x) else x
+    basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(x.shape[1], k)))[0]
+    for _ in range(rounds):
+        step = x.T @ (x @ basis)
+        basis = np.linalg.qr(step + 1e-9 * basis)[0]
+    return basis
+
+
 def _centres(x: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
     """k-means centres of a sample, started at rows spread over it; empty ones are left out."""
     centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)]
@@ -306,8 +320,6 @@ def build_cells(
     cells grows with the square root of the item count, by one rule at every size.  ``cells_df`` is ``path, label, unit, proj,
     cell, centre_dist``; centres and radii are in the projected space.
     """
-    from pomona.operators import pca as pca_ops
-
     spark = item_df.sparkSession
     n = item_df.count()
     first = item_df.select(F.size("unit").alias("d")).first()
@@ -315,7 +327,11 @@ def build_cells(
     r = min(route_dims, dim)
     n_cells = math.ceil(math.sqrt(n) / 4)
     single = n < 3  # too few for a projection
-    basis = None if single else pca_ops.fit(item_df.select(F.col("unit").alias("features")), k=r, dim=dim).loadings
+    basis = None
+    if not single:
+        share = min(1.0, 1.2 * BASIS_ROWS / n)
+        sample = item_df.select("unit").sample(share, seed).limit(BASIS_ROWS).toPandas()["unit"]
+        basis = _leading_directions(np.array(sample.tolist()).reshape(-1, dim), r, seed)
     bc_basis = spark.sparkContext.broadcast(basis)
 
     def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; one longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Word bytes when words are separated by white space (blank, tab to carriage return).
 NOT_SPACE = np.ones(256, bool)

@@ -1,15 +1,18 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block element (paragraph, heading, list item)
-becomes a line, and menus, adverts and the like become blank lines.  The text
-lengths summed over a sliding window of lines surge where the article begins and
-dive to nothing where it ends; the text between those points is kept.
+becomes a line; menus, adverts and the like leave nothing, so they do not part the
+text around them.  The text lengths summed over a sliding window of lines surge
+where the article begins and dive to nothing where it ends, at the edge of its
+element or in a list of links; the text between those points is kept, and so is
+other text in the element that holds it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +41,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span"
     " strike strong sub sup time tt u var wbr".split()
 )
+_NESTED = frozenset("div section center table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Words in class names, ids and roles of elements that are not the article.
@@ -73,20 +77,34 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """The page's blocks as (text, weight of its length); other content leaves blank lines."""
-    lines: list[tuple[str, int]] = []
+class Line(NamedTuple):
+    """A block of a page; ``depth`` counts the elements around it, ``gap`` the fewest since the line before."""
+
+    text: str
+    weight: int
+    depth: int
+    gap: int
+
+
+#: Stands at the edges of an ``article`` or ``main`` element; no element holds both its sides.
+_EDGE = Line("", 0, -1, -1)
+
+
+def page_lines(page: str) -> list[Line]:
+    """The page's blocks with the weight of their length; blank lines surround an article element."""
+    lines: list[Line] = []
     parts: list[str] = []
     linked = 0  # characters inside links
     skip, depth = "", 0  # the element left out just now, and how deep it is nested in its own kind
-    article = in_link = at = 0
+    article = in_link = at = nested = gap = 0
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, gap
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             outside_links = 0 if linked * 2 > sum(map(len, parts)) and not article else len(text)
-            lines.append((text, outside_links * (ARTICLE_WEIGHT if article else 1)))
+            lines.append(Line(text, outside_links * (ARTICLE_WEIGHT if article else 1), nested, gap))
+            gap = nested
         parts.clear()
         linked = 0
 
@@ -128,8 +146,6 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if not closing and _is_other(name, found["rest"][:-1], article > 0):
             if name not in _INLINE:
                 end_line()
-            if not article:
-                lines += [("", 0)] * WINDOW
             skip, depth = name, 1
             continue
         if name == "a":
@@ -140,8 +156,11 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             add(" ")
             continue
         end_line()
+        if name in _NESTED:
+            nested = max(0, nested + (-1 if closing else 1))
+            gap = min(gap, nested)
         if name in ("article", "main"):
-            lines += [("", 0)] * (WINDOW * (article == closing))
+            lines += [_EDGE] * (WINDOW * (article == closing))
             article = max(0, article + (-1 if closing else 1))
     add(page[at:])
     end_line()
@@ -151,7 +170,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str) -> str:
     """The article's blocks, joined by an empty line; empty if the page has no text."""
     lines = page_lines(page)
-    weights = [w for _, w in lines] + [0] * WINDOW
+    weights = [line.weight for line in lines] + [0] * WINDOW
     regions: list[tuple[int, int, int]] = []  # surge point, dive point, highest window
     start, peak = -1, 0
     for i in range(len(lines) + 1):
@@ -163,9 +182,21 @@ def main_text(page: str) -> str:
             if not total:
                 regions.append((start, i, peak))
                 start = -1
-    highest = max((peak for *_, peak in regions), default=0)
+    if not regions:
+        return ""
+    first, last, highest = max(regions, key=lambda region: region[2])
+    # the innermost element around the main region, as far as it reaches
+    around = min([lines[first].depth, *(line.gap for line in lines[first + 1 : last])])
+    while first and lines[first].gap >= around:
+        first -= 1
+    while last < len(lines) and lines[last].gap >= around:
+        last += 1
     return "\n\n".join(
-        text for start, end, peak in regions if peak >= PEAK_SHARE * highest for text, _ in lines[start:end] if text
+        line.text
+        for start, end, peak in regions
+        if peak >= PEAK_SHARE * highest or first <= start < last
+        for line in lines[start:end]
+        if line.text
     )
 
 

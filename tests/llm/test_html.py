@@ -25,6 +25,22 @@ def test_page_without_article_element():
     assert main_text(page) == "Title\n\nThe first paragraph has some words.\n\nOk.\n\nAnd a last one."
 
 
+def test_removed_elements_do_not_part_the_article():
+    long = "A sentence of the made-up article that goes on for a while. " * 20
+    page = (
+        f"<div class=wrap><h1>Title</h1><div class=share>Share</div><div class=text><p>{long}</p><div class=ad>Buy</div>"
+        "<p>The end.</p></div></div><div class=sidebar><p>Links</p></div>"
+    )
+    assert main_text(page).split("\n\n") == ["Title", long.strip(), "The end."]
+
+
+def test_short_text_beside_a_list_of_links():
+    long = "A sentence of the made-up article that goes on for a while. " * 20
+    links = "<ul>" + "<li><a href=/>A link</a></li>" * 5 + "</ul>"
+    page = f"<div>Site</div>{links}<div><h1>Title</h1>{links}<p>{long}</p><p>{long}</p>{links}<p>The end.</p></div>{links}<div>Imprint</div>"
+    assert main_text(page).split("\n\n") == ["Title", long.strip(), long.strip(), "The end."]
+
+
 def test_broken_and_empty_pages():
     assert [main_text(x) for x in ("", "<", "<p", "<script>x", "plain < text", "<!-- x", "<p>a</p")] == [
         "", "<", "", "", "plain < text", "", "a",

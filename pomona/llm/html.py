@@ -28,11 +28,10 @@ PEAK_SHARE = 0.25
 #: How much more a character inside an ``article`` or ``main`` element weighs.
 ARTICLE_WEIGHT = 8
 
-_tag = re.compile(
-    r"<!--|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)"
-    r"(?P<rest>(?:[^>\"']++|\"[^\"]{0,4000}\"|'[^']{0,4000}')*+>|[^>]*>?)|<[!?][^>]*>?"
-)
-_names = re.compile(r"""(?:^|\s)(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_tag = re.compile(r"<!--|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)|<[!?][^>]*>?")
+_value_or_end = re.compile(r"""=\s*+(?:(?P<quote>["'])|[^\s>]*+)|>""")
+_attribute = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?""")
+_TELLING = frozenset("class id role style aria-hidden hidden".split())
 
 #: Elements whose content is no text of the page.
 _UNREAD = frozenset("script style noscript template title textarea select svg math iframe object canvas audio video".split())
@@ -61,8 +60,11 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main") or not attributes.strip(" />"):
         return False
-    for key, *values in _names.findall(attributes):
-        key, value = key.lower(), "".join(values).lower()
+    for key, *values in _attribute.findall(attributes):
+        key = key.lower()
+        if key not in _TELLING:
+            continue
+        value = "".join(values).lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true"):
             return True
         if key == "style":
@@ -77,6 +79,30 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _tag_end(page: str, at: int, unclosed: set[int]) -> int:
+    """The place after the ``>`` that ends a tag whose name ends at ``at``.
+
+    A ``>`` in a quoted value does not end it, unless the page has no other end for
+    the tag.  ``unclosed`` collects the quotes that lead to none, so that each is
+    followed once and the time stays linear in the page.
+    """
+    quotes = []
+    here = at
+    while found := _value_or_end.search(page, here):
+        here = found.end()
+        if found[0] == ">":
+            return here
+        if found["quote"]:
+            if here in unclosed:
+                break
+            quotes.append(here)
+            here = page.find(found["quote"], here) + 1
+            if not here:
+                break
+    unclosed.update(quotes)
+    return page.find(">", at) + 1 or len(page)
+
+
 class Line(NamedTuple):
     """A block of a page; ``depth`` counts the elements around it, ``gap`` the fewest since the line before."""
 
@@ -97,6 +123,7 @@ def page_lines(page: str) -> list[Line]:
     linked = 0  # characters inside links
     skip, depth = "", 0  # the element left out just now, and how deep it is nested in its own kind
     article = in_link = at = nested = gap = 0
+    unclosed: set[int] = set()
 
     def end_line() -> None:
         nonlocal linked, gap
@@ -124,8 +151,10 @@ def page_lines(page: str) -> list[Line]:
         if found["name"] is None:
             continue
         name, closing = found["name"].lower(), bool(found["close"])
+        at = _tag_end(page, found.end(), unclosed)
+        rest = page[found.end() : at]
         if name in _UNREAD:
-            if not closing and not found["rest"].endswith("/>"):
+            if not closing and not rest.endswith("/>"):
                 end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
@@ -143,7 +172,7 @@ def page_lines(page: str) -> list[Line]:
         if name in _VOID:
             add(" ")
             continue
-        if not closing and _is_other(name, found["rest"][:-1], article > 0):
+        if not closing and _is_other(name, rest[:-1], article > 0):
             if name not in _INLINE:
                 end_line()
             skip, depth = name, 1

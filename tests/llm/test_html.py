@@ -41,6 +41,14 @@ def test_short_text_beside_a_list_of_links():
     assert main_text(page).split("\n\n") == ["Title", long.strip(), long.strip(), "The end."]
 
 
+def test_long_and_unclosed_attribute_values():
+    data = '{"html": "<p class=ad> Not text </p>"} ' * 1000
+    assert main_text(f"<div data-page='{data}'><p>Text</p><img alt=\"a > b\" src='{data}'>more</div>") == "Text\n\nmore"
+    assert main_text("<p title=\"a>It's <b class='x'>here</b>") == "It's here"
+    assert main_text("<p it's>Don't go") == "Don't go"
+    assert main_text("<b a=\">\" " * 100_000 + "c='").count(">") == 0  # no tag of it ends outside quotes
+
+
 def test_broken_and_empty_pages():
     assert [main_text(x) for x in ("", "<", "<p", "<script>x", "plain < text", "<!-- x", "<p>a</p")] == [
         "", "<", "", "", "plain < text", "", "a",

@@ -45,9 +45,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of each group of near-duplicates.
+
+    Ids may be missing or given twice, so a row is known by its id and a hash of its
+    text; of rows that have both in common one stays.
+    """
+    known = docs.select("*", F.xxhash64("doc_id").alias("__id"), F.xxhash64("text").alias("__text"))
+    judged = group_near_duplicates(known.withColumn("__row", F.struct("doc_id", "__id", "__text")), key="__row")
+    kept = judged.where("kept").select("__row.__id", "__row.__text").distinct()
+    return known.join(kept, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_each_stage_keeps_the_columns_and_clean_texts(spark, scratch, sf001):
     assert sorted(r["doc_id"] for r in found) == list(range(20))
     assert all(r["round_trip"] and r["n_tokens"] == len(r["ids"]) for r in found)
     assert corpus_pipeline.run(spark, scratch).count() == 20
+
+
+def test_near_duplicates_without_an_id_or_with_the_same(spark):
+    # made up: (id, text) of copies, and of different texts under one id
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, a), (7, a), (None, b), (1, c), (1, c), (1, d), (2, d), (3, b)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found.collect()) == [(0, a), (0, b), (1, c), (1, d)]

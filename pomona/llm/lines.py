@@ -3,7 +3,8 @@
 Each line is known by its hash.  Of all lines that a document shares with earlier
 documents, the rarest of each run of shared lines names the earlier document to
 compare with: the first one that holds it.  The two documents' lines are aligned
-by patience diff, and aligned blocks are deleted from the later document.  A line
+by patience diff, and aligned blocks are deleted from the later document, as are
+blocks that stand in another order in the two.  A line
 that a third of all documents share thus leads to one comparison for each of
 them, not to one for each pair.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.frames import with_text_columns
+from pomona.llm.words import mix, range_hashes
 from pomona.session import fresh_path, ship_package
 
 
@@ -70,11 +72,42 @@ def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def line_groups(lines: np.ndarray, lengths: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of the shortest runs of ``min_chars`` characters from each line on and up to each line.
+
+    Every run of lines with that many characters is made up of such groups, so two
+    documents share a run exactly if they share its groups.
+    """
+    total = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    full = np.flatnonzero(lengths)
+    after = np.searchsorted(total, total[full] + min_chars)
+    before = np.searchsorted(total, total[full + 1] - min_chars, side="right") - 1
+    whole, reached = after < len(total), before >= 0
+    starts = np.concatenate([full[whole], before[reached]])
+    ends = np.concatenate([after[whole], full[reached] + 1])
+    return range_hashes(mix(lines.view(np.uint64)), starts, ends), starts, ends
+
+
+def _blocks_in_any_order(earlier: list, later: list, lengths: list[int], min_chars: int) -> list[int]:
+    """Lines of ``later`` in runs of ``min_chars`` characters that ``earlier`` has anywhere."""
+    last = {line: j for j, line in enumerate(later)}
+    places = np.array([last.get(line, -1) for line in earlier])
+    sizes = np.array([*lengths, 0])
+    held, _, _ = line_groups(places, sizes[places], min_chars)
+    groups, starts, ends = line_groups(np.array([last[line] for line in later]), sizes[:-1], min_chars)
+    shared = np.isin(groups, held)
+    cover = np.zeros(len(later) + 1, np.int64)
+    np.add.at(cover, starts[shared], 1)
+    np.add.at(cover, ends[shared], -1)
+    return np.flatnonzero(np.cumsum(cover)).tolist()
+
+
 def aligned_blocks(earlier: list, later: list, lengths: list[int], min_chars: int) -> list[int]:
     """Lines of ``later`` in runs that both documents have without a gap, of ``min_chars`` characters or more.
 
     ``lengths`` are the characters of the later document's lines; an empty line
-    belongs to a run but does not make one.
+    belongs to a run but does not make one.  An alignment keeps one order, so if it
+    leaves lines that both documents have, their runs are looked up in any order.
     """
     gone: list[int] = []
     run: list[int] = []
@@ -86,6 +119,9 @@ def aligned_blocks(earlier: list, later: list, lengths: list[int], min_chars: in
             run = []
         run.append(j)
         last = i, j
+    left = set(range(len(later))).difference(gone)
+    if not {later[j] for j in left if lengths[j]}.isdisjoint(earlier):
+        gone = sorted({*gone, *_blocks_in_any_order(earlier, later, lengths, min_chars)})
     return gone
 
 

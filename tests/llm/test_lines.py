@@ -21,6 +21,21 @@ def test_blocks_need_enough_characters():
     assert aligned_blocks(["a", "b", "x", "c"], ["a", "b", "y", "c"], [10, 10, 10, 10], 20) == [0, 1]
 
 
+def test_blocks_in_another_order():
+    assert aligned_blocks([*"Labc"], [*"abcL"], [5, 5, 5, 40], 40) == [3]
+    rng = random.Random(4)
+    size = dict(zip("abcdef", (0, 3, 5, 8, 13, 21)))
+    for _ in range(500):
+        a, b = (rng.choices("abcdef", k=rng.randint(1, 14)) for _ in range(2))
+        runs = {(*a[i:k],) for i in range(len(a)) for k in range(i + 1, len(a) + 1)}
+        expected = {
+            x for i in range(len(b)) for k in range(i + 1, len(b) + 1)
+            if (*b[i:k],) in runs and sum(size[y] for y in b[i:k]) >= 20 for x in range(i, k)
+        }
+        found = aligned_blocks(a, b, [size[x] for x in b], 20)
+        assert {x for x in found if size[b[x]]} == {x for x in expected if size[b[x]]}
+
+
 def test_later_documents_lose_shared_blocks(spark):
     line = [f"This is sentence number {i} of the made-up article here." for i in range(12)]
     texts = [

@@ -1,12 +1,12 @@
-"""Line deduplication by aligning documents that share rare lines.
-
-Each line is known by its hash.  Of all lines that a document shares with earlier
-documents, the rarest of each run of shared lines names the earlier document to
-compare with: the first one that holds it.  The two documents' lines are aligned
-by patience diff, and aligned blocks are deleted from the later document, as are
-blocks that stand in another order in the two.  A line
-that a third of all documents share thus leads to one comparison for each of
-them, not to one for each pair.
+"""Line deduplication by aligning documents that share groups of lines.
+
+Each line is known by its hash, and each document by its groups of adjacent lines
+that just reach the least size of a block.  Every group that an earlier document
+has too names the first one that holds it, and the document is compared with that
+one.  The two documents' lines are aligned by patience diff, and aligned blocks are
+deleted from the later document, as are blocks that stand in another order in the
+two.  A group that a third of all documents share thus leads to one comparison for
+each of them, not to one for each pair.
 """
 
 from __future__ import annotations
@@ -125,44 +125,24 @@ def aligned_blocks(earlier: list, later: list, lengths: list[int], min_chars: in
     return gone
 
 
-def _partners(later: pa.Array, shared: pa.Array) -> list[list]:
-    """Earlier documents to align each document with.
-
-    ``later`` has the lines of each document, ``shared`` its lines that an earlier
-    document has too, as (line, first document, number of documents, characters).
-    Each run of shared lines names the first holder of its rarest line; a long
-    line names its own as well, so no long line depends on its neighbours.
-    """
-    found = []
-    for lines, entries in zip(later.to_pylist(), shared.to_pylist(), strict=True):
-        known = {e["line"]: e for e in entries}
-        named = {e["first"] for e in entries if e["long"]}
-        rarest = None
-        for line in [*lines, None]:
-            entry = known.get(line)
-            if entry is None:
-                if rarest:
-                    named.add(rarest["first"])
-                rarest = None
-            elif rarest is None or entry["n"] < rarest["n"]:
-                rarest = entry
-        found.append(list(named))
-    return found
-
-
-def _name_partners(shared: DataFrame, key_type: str) -> DataFrame:
-    """``(key, fp, partner)`` from documents with their shared lines."""
+def _groups(hashed: DataFrame, key_type: str, min_chars: int) -> DataFrame:
+    """``(key, fp, line_group)``: each document's distinct groups of lines (see ``line_groups``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            partners = _partners(batch.column(2), batch.column(3))
-            row = pa.array(np.repeat(np.arange(len(partners)), list(map(len, partners))))
-            flat = pa.array([x for p in partners for x in p], batch.schema.field(0).type)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), flat], ["key", "fp", "partner"]
-            )
+            for row in range(0, batch.num_rows, 1000):
+                part = batch.slice(row, 1000)
+                found = [
+                    np.unique(line_groups(np.array(lines, np.int64), np.array(chars, np.int64), min_chars)[0])
+                    for lines, chars in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)
+                ]
+                owner = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
+                groups = pa.array(np.concatenate(found).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(owner), part.column(1).take(owner), groups], ["key", "fp", "line_group"]
+                )
 
-    return shared.select("key", "fp", "lines", "shared").mapInArrow(run, f"key {key_type}, fp long, partner {key_type}")
+    return hashed.select("key", "fp", "lines", "chars").mapInArrow(run, f"key {key_type}, fp long, line_group long")
 
 
 def _align(pairs: DataFrame, key_type: str, min_chars: int) -> DataFrame:
@@ -208,19 +188,14 @@ def remove_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ).write.parquet(path)
     hashed = spark.read.parquet(path)
 
-    # each line of each document once, blank ones aside
-    entry = F.explode(F.array_distinct(F.arrays_zip("lines", "chars"))).alias("entry")
-    lines = hashed.select("key", "fp", entry).where("entry.chars > 0").select(
-        "key", "fp", F.col("entry.lines").alias("line"), (F.col("entry.chars") >= min_chars).alias("long")
-    )
-    holders = lines.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count(F.lit(1)).alias("n"))
-    shared = (
-        lines.join(holders.where("first <> last").select("line", "first", "n"), "line")
-        .where("first < key")
-        .groupBy("key", "fp")
-        .agg(F.collect_list(F.struct("line", "first", "n", "long")).alias("shared"))
+    groups = _groups(hashed, key_type, min_chars)
+    holders = groups.groupBy("line_group").agg(F.min("key").alias("partner"), F.max("key").alias("last"))
+    partners = (
+        groups.join(holders.where("partner <> last").select("line_group", "partner"), "line_group")
+        .where("partner < key")
+        .select("key", "fp", "partner")
+        .distinct()
     )
-    partners = _name_partners(hashed.join(shared, ["key", "fp"]), key_type)
     earlier = hashed.select(F.col("key").alias("partner"), F.col("lines").alias("earlier"))
     pairs = partners.join(hashed, ["key", "fp"]).join(earlier, "partner")
     gone = (

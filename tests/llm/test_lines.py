@@ -58,6 +58,14 @@ def test_later_documents_lose_shared_blocks(spark):
     assert rows[1]["n_words"] == "kept"
 
 
+def test_block_of_short_lines_that_no_first_holder_has(spark):
+    # made up: each line alone stands in an earlier document than the whole block does
+    block = ["roses are red,", "violets are blue,", "sugar is sweet,"]
+    texts = [*block, "\n".join(block), "\n".join(["A line of its own.", *block])]
+    rows = {r["doc_id"]: r["text"] for r in remove_shared_lines(documents(spark, texts)).collect()}
+    assert rows == {**dict(enumerate(texts)), 4: "A line of its own."}
+
+
 def test_empty_table_and_rows_without_a_key(spark):
     assert remove_shared_lines(documents(spark, [])).count() == 0
     text = "One line that is long enough to be found again."

@@ -27,6 +27,11 @@ def _piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _other_vocabularies() -> list[str]:
+    names = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+    return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in names]
+
+
 def _like(done: DataFrame, docs: DataFrame) -> DataFrame:
     """``done`` with the columns of ``docs``, and the length of texts that may have changed."""
     length = F.coalesce(F.length("text").cast("long"), F.col("n_chars")) if "n_chars" in docs.columns else None
@@ -35,7 +40,8 @@ def _like(done: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs, _piece_model()).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    judged = quality_rules(docs, _piece_model(), vocabularies=_other_vocabularies())
+    return judged.where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

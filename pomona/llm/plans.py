@@ -32,6 +32,11 @@ def _piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _other_vocabularies() -> list[str]:
+    names = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+    return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in names]
+
+
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece vocabulary and decode it again.
 
@@ -57,7 +62,7 @@ def _remainder(divisor: int):
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts, tokeniser fertility and the verdict of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    judged = quality_rules(docs, _piece_model(), keep_text=False)
+    judged = quality_rules(docs, _piece_model(), keep_text=False, vocabularies=_other_vocabularies())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_tokens", "chars_per_token", "byte_share", "token_entropy", "script",

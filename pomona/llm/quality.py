@@ -8,6 +8,9 @@ tokens.  Each script has its own band of accepted values.
 
 from __future__ import annotations
 
+import base64
+import os
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.frames import with_text_columns
-from pomona.llm.pieces import chunk_table, read_model
+from pomona.llm.pieces import TABLE_CHUNKS, chunk_table, read_model
 from pomona.llm.words import BYTE_VALUES, NOT_SPACE, WordBlock, mix, range_hashes, whole_windows, window_hashes
 from pomona.session import collect_bounded, fresh_path
 
@@ -31,13 +34,17 @@ class Bands:
     Distances count in spreads (the quartile range of the language, scaled to a
     standard deviation) below the language's median.  Shouted or symbol-ridden
     text is low in both measures; text with some words of another language is low
-    in characters per token only, and stays.  A language, or script where the
-    language is not given, needs ``min_texts`` texts for a band of its own.
+    in characters per token only, and stays.  Random letters are low in characters
+    per token and lie ``high_entropy`` spreads above the median in entropy, or are
+    ``chars_alone`` spreads low in the first under every vocabulary.  A language, or
+    script where the language is not given, needs ``min_texts`` texts for a band.
     """
 
     chars_per_token: float = 2.5
     token_entropy: float = 1.0
     byte_share: float = 0.25
+    high_entropy: float = 3.0
+    chars_alone: float = 10.0
     min_texts: int = 200
 
 
@@ -143,19 +150,85 @@ def fertility(texts: pa.Array, table) -> dict[str, np.ndarray]:
     }
 
 
-def measure_quality(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with counts, fertility and main script of each whole text (null counts as empty)."""
+#: How texts are split for vocabularies in rank files.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _token_counter(name: str, data: bytes) -> Callable[[str], int]:
+    """Counts a word's tokens under a rank file (``.tiktoken``) or a ``tokenizers`` file (``.json``)."""
+    if name.endswith(".tiktoken"):
+        import tiktoken
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+        encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return lambda word: len(encoding.encode_ordinary(f" {word}"))
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(data.decode())
+    tokenizer.encode_special_tokens = True
+    return lambda word: len(tokenizer.encode(f" {word}", add_special_tokens=False))
+
+
+class WordTokens(dict):
+    """Place of each distinct word in a table of its tokens under several vocabularies."""
+
+    def __init__(self, files: list[tuple[str, bytes]]):
+        self.counters = [_token_counter(*file) for file in files]
+        self._empty()
+
+    def _empty(self) -> None:
+        self.clear()
+        self._new: list[bytes] = []
+        self._counts = np.zeros((0, len(self.counters)), np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self._new.append(word)
+        return place
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text's words, with a column for each vocabulary."""
+        if len(self) > TABLE_CHUNKS:
+            self._empty()
+        places = []
+        for text in texts.to_pylist():
+            words = (text or "").encode().split()
+            places.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        if self._new:
+            new = [[count(word) for count in self.counters] for word in map(bytes.decode, self._new)]
+            self._counts = np.concatenate([self._counts, np.array(new, np.int64)])
+            self._new = []
+        return np.array([self._counts[p].sum(0) for p in places]).reshape(len(places), len(self.counters))
+
+
+_word_tokens: dict[tuple[str, ...], WordTokens] = {}
+
+
+def measure_quality(docs: DataFrame, model_path: str, text: str = "text", vocabularies: Sequence[str] = ()) -> DataFrame:
+    """``docs`` with counts, fertility and main script of each whole text (null counts as empty).
+
+    ``other_fits`` has the characters per token of the text's words under each of ``vocabularies``.
+    """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
+    others = docs.sparkSession.sparkContext.broadcast([(os.path.basename(path), read_model(path)) for path in vocabularies])
+    paths = tuple(vocabularies)
 
     def prepare():
         table = chunk_table(model.value)
+        if paths and paths not in _word_tokens:
+            _word_tokens.clear()
+            _word_tokens[paths] = WordTokens(others.value)
 
         def measure(texts: pa.Array) -> list[pa.Array]:
             base, fit = base_counts(texts), fertility(texts, table)
             per_token = base["word_chars"] / np.maximum(fit["n_tokens"], 1)
             whole = [pa.array(v, pa.int64()) for v in (*base.values(), fit["n_tokens"])]
             real = [pa.array(v, pa.float64()) for v in (per_token, fit["byte_share"], fit["token_entropy"])]
-            return [*whole, *real, pa.array(np.array(SCRIPTS, object)[dominant_script(texts)], pa.string())]
+            fits = np.zeros((len(texts), 0))
+            if paths:
+                fits = base["word_chars"][:, None] / np.maximum(_word_tokens[paths].count(texts), 1)
+            script = pa.array(np.array(SCRIPTS, object)[dominant_script(texts)], pa.string())
+            return [*whole, *real, script, pa.array(fits.tolist(), pa.list_(pa.float64()))]
 
         return measure
 
@@ -163,7 +236,8 @@ def measure_quality(docs: DataFrame, model_path: str, text: str = "text") -> Dat
         docs,
         text,
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long,"
-        " chars_per_token double, byte_share double, token_entropy double, script string",
+        " chars_per_token double, byte_share double, token_entropy double, script string,"
+        " other_fits array<double>",
         prepare,
     )
 
@@ -177,6 +251,7 @@ def quality_rules(
     max_repeat_share: float = 0.5,
     bands: Bands = Bands(),
     keep_text: bool = True,
+    vocabularies: Sequence[str] = (),
 ) -> DataFrame:
     """``docs`` with quality measures, ``base_failed`` and the verdict ``kept``.
 
@@ -192,26 +267,28 @@ def quality_rules(
     spark = docs.sparkSession
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     path = fresh_path(spark, "quality")
-    measured = measure_quality(docs, model_path, text).withColumn("base_failed", failed)
+    measured = measure_quality(docs, model_path, text, vocabularies).withColumn("base_failed", failed)
     (measured if keep_text else measured.drop(text)).write.parquet(path)
     measured = spark.read.parquet(path)
 
     variety = F.col("token_entropy") - ENTROPY_GROWTH * F.log2(F.greatest("n_tokens", F.lit(1)))
     tongue = F.col(lang).cast("string") if lang else F.lit(None).cast("string")
+    others = {f"fit_{i}": F.element_at("other_fits", i + 1) for i in range(len(vocabularies))}
     groups = (
         measured.where(~F.col("base_failed"))
-        .select("script", tongue.alias("tongue"), "chars_per_token", variety.alias("variety"), "byte_share")
+        .select("script", tongue.alias("tongue"), "chars_per_token", variety.alias("variety"), "byte_share",
+                *[fit.alias(name) for name, fit in others.items()])
         .groupingSets([["tongue"], ["script"]], "tongue", "script")
         .agg(
             F.count(F.lit(1)).alias("n"),
             *[
                 F.percentile_approx(c, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias(c)
-                for c in ("chars_per_token", "variety", "byte_share")
+                for c in ("chars_per_token", "variety", "byte_share", *others)
             ],
         )
         .where(F.col("n") >= bands.min_texts)
     )
-    lowest: dict[tuple[str, str], tuple[float, float, float]] = {}
+    lowest: dict[tuple[str, str], tuple[float, ...]] = {}
     for row in collect_bounded(groups, 10_000, "languages and scripts"):
         kind = "tongue" if row["tongue"] is not None else "script"
         if row[kind] is not None:
@@ -220,6 +297,8 @@ def quality_rules(
                 below(*row["chars_per_token"], bands.chars_per_token),
                 below(*row["variety"], bands.token_entropy),
                 row["byte_share"][1] + bands.byte_share,
+                below(*row["variety"], -bands.high_entropy),
+                *[below(*row[c], bands.chars_alone) for c in ("chars_per_token", *others)],
             )
 
     def limit(place: int):
@@ -231,5 +310,9 @@ def quality_rules(
                 found.append(F.element_at(F.create_map(*known), F.coalesce(column, F.lit(""))))
         return F.coalesce(*found, F.lit(None).cast("double"))
 
-    misfit = (F.col("chars_per_token") < limit(0)) & (variety < limit(1)) | (F.col("byte_share") > limit(2))
+    alone = F.col("chars_per_token") < limit(4)
+    for place, fit in enumerate(others.values(), 5):
+        alone &= fit < limit(place)
+    odd = (variety < limit(1)) | (variety > limit(3))
+    misfit = (F.col("chars_per_token") < limit(0)) & odd | (F.col("byte_share") > limit(2)) | alone
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(misfit, F.lit(False)))

@@ -52,3 +52,15 @@ def test_verdicts(spark):
     assert all(rows[i]["base_failed"] and not rows[i]["kept"] for i in range(301, 305))
     assert rows[0]["n_words"] == 80  # replaces the column of that name
     assert quality_rules(documents(spark, []), MODEL).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR is not set")
+def test_random_letters_are_rejected(spark, sf001):
+    rng = random.Random(5)
+    # made up: words of random letters
+    garbled = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 10))) for _ in range(150)) for _ in range(20)]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'").select("doc_id", "text", "lang")
+    made = spark.createDataFrame([(-1 - i, t, "en") for i, t in enumerate(garbled)], docs.schema)
+    others = [os.path.join(os.path.dirname(MODEL), x) for x in ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json")]
+    judged = quality_rules(docs.unionByName(made), MODEL, vocabularies=others)
+    assert judged.where("doc_id < 0 AND NOT base_failed AND NOT kept").count() == 20

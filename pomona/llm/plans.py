@@ -1,6 +1,6 @@
 """Named corpus jobs: each is a function of ``(spark, tables_dir)``.
 
-They read ``documents``, ``pages``, ``benchmark`` and ``labels`` below
+They read ``documents``, ``pages``, ``benchmark``, ``embeddings`` and ``labels`` below
 ``tables_dir``, apply one operator with its production settings to the whole
 table, and reduce the operator's texts, spans and ids to counts and digests that
 are easy to compare between runs.
@@ -21,7 +21,9 @@ from pomona.llm.near_duplicates import group_near_duplicates
 from pomona.llm.passages import remove_repeated_passages
 from pomona.llm.pieces import decode_pieces, encode_pieces
 from pomona.llm.quality import quality_rules
+from pomona.llm.search import rank_documents
 from pomona.llm.toxicity import score_toxicity
+from pomona.llm.vectors import group_near_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -123,3 +125,14 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier document has, as counts and a digest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_shared_lines(docs).select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among all others, by cosine."""
+    return group_near_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return rank_documents(docs, _table(spark, tables_dir, "benchmark"), k=20)

@@ -23,10 +23,10 @@ from pomona.operators.components import saved
 from pomona.session import ship_package
 
 #: Words of one index, and words searched in it by one task.
-BLOCK = 1 << 15
+BLOCK = 1 << 14
 
 #: Words searched at once.
-QUERIES = 1 << 12
+QUERIES = 1 << 11
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)]] = True
@@ -54,7 +54,7 @@ def count_words(docs: DataFrame, text: str = "text", min_length: int = 1) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch.column(0), 4 << 20):
+            for _, part in text_slices(batch.column(0)):
                 data, starts, ends, _ = letter_runs(part)
                 long = ends - starts >= min_length
                 starts, ends = starts[long], ends[long]

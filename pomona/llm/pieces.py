@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pomona.llm.frames import with_text_columns
 
 MARKER = "▁"
 
-#: Distinct chunks a worker remembers; a full table is emptied and filled anew.
-TABLE_CHUNKS = 500_000
+#: Distinct chunks a worker remembers, and their characters; a full table is emptied and filled anew.
+TABLE_CHUNKS = 600_000
+TABLE_CHARACTERS = 8_000_000
 
 _word_end = re.compile(r"(?<=[^ ]) ")
-_tables: dict[str, ChunkTable] = {}
+_tables: dict[tuple, ChunkTable] = {}
 
 
 class ChunkTable(dict):
@@ -45,6 +47,7 @@ class ChunkTable(dict):
 
     def _empty(self) -> None:
         self.clear()
+        self._characters = 0
         self._new: list[str] = []
         self._ids = np.zeros(0, np.int32)
         self._from = np.zeros(1, np.int64)
@@ -67,43 +70,53 @@ class ChunkTable(dict):
         return text.split(" ")
 
     def _segment_new(self) -> None:
-        if not self._new:
-            return
         lone_marker = [self.processor.piece_to_id(MARKER)]
         ids = [i or lone_marker for i in self.processor.encode(self._new, num_threads=1)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((x for i in ids for x in i), np.int32, int(sizes.sum()))
         self._ids = np.concatenate([self._ids, flat])
         self._from = np.concatenate([self._from, self._from[-1] + np.cumsum(sizes)])
-        self._new = []
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(offsets, ids): text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``; null counts as empty."""
-        if len(self) > TABLE_CHUNKS:
+    def codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(first, codes): text ``i`` has the chunks ``codes[first[i]:first[i + 1]]``; null counts as empty."""
+        if len(self) > TABLE_CHUNKS or self._characters > TABLE_CHARACTERS:
             self._empty()
         codes, counts = [], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts.to_pylist()):
             chunks = self.chunks(text or "")
             counts[row] = len(chunks)
             codes.append(np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks)))
-        self._segment_new()
-        code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
-        sizes = self._from[code + 1] - self._from[code]
+        if self._new:
+            self._segment_new()
+            self._characters += sum(map(len, self._new))
+            self._new = []
+        return np.concatenate([[0], np.cumsum(counts)]), np.concatenate(codes) if codes else np.zeros(0, np.int64)
+
+    def ids(self, first: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(offsets, ids): text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
+        sizes = self._from[codes + 1] - self._from[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        place = np.arange(ends[-1]) + np.repeat(self._from[code] - ends[:-1], sizes)
-        offsets = ends[np.concatenate([[0], np.cumsum(counts)])]
-        return offsets, self._ids[place]
+        place = np.arange(ends[-1]) + np.repeat(self._from[codes] - ends[:-1], sizes)
+        return ends[first], self._ids[place]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each whole text, see ``ids``."""
+        return self.ids(*self.codes(texts))
 
 
-def chunk_table(model: bytes) -> ChunkTable:
-    """This worker's table for a model, kept between tasks."""
-    key = hashlib.sha256(model).hexdigest()
+def kept_table(key: tuple, make: Callable[[], ChunkTable]) -> ChunkTable:
+    """The table known by ``key``, kept by this worker between tasks; it keeps one table at a time."""
     if key not in _tables:
         _tables.clear()
-        _tables[key] = ChunkTable(model)
+        _tables[key] = make()
     return _tables[key]
 
 
+def chunk_table(model: bytes) -> ChunkTable:
+    """This worker's table for a model."""
+    return kept_table((hashlib.sha256(model).digest(),), lambda: ChunkTable(model))
+
+
 def read_model(path: str) -> bytes:
     """A SentencePiece model file (a few hundred kB), to be sent along with the tasks."""
     with open(path, "rb") as f:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.frames import with_text_columns
-from pomona.llm.pieces import TABLE_CHUNKS, chunk_table, read_model
+from pomona.llm.pieces import ChunkTable, kept_table, read_model
 from pomona.llm.words import BYTE_VALUES, NOT_SPACE, WordBlock, mix, range_hashes, whole_windows, window_hashes
 from pomona.session import collect_bounded, fresh_path
 
@@ -37,7 +37,8 @@ class Bands:
     in characters per token only, and stays.  Random letters are low in characters
     per token and lie ``high_entropy`` spreads above the median in entropy, or are
     ``chars_alone`` spreads low in the first under every vocabulary.  A language, or
-    script where the language is not given, needs ``min_texts`` texts for a band.
+    script where the language is not given, needs ``min_texts`` texts for a band; a
+    text without one is held against ``LEAST_CHARS_PER_TOKEN``.
     """
 
     chars_per_token: float = 2.5
@@ -45,9 +46,14 @@ class Bands:
     byte_share: float = 0.25
     high_entropy: float = 3.0
     chars_alone: float = 10.0
-    min_texts: int = 200
+    min_texts: int = 20
 
 
+#: Least characters per token in a script without a band.  A vocabulary may not know a script other than the
+#: Latin one, and then takes up to four bytes for each letter.
+LEAST_CHARS_PER_TOKEN = {"latin": 1.7}
+LEAST_ELSEWHERE = 0.24
+
 #: Longer texts use more different tokens: bits gained for each doubling of the tokens.
 ENTROPY_GROWTH = 0.35
 
@@ -130,10 +136,9 @@ def dominant_script(texts: pa.Array) -> np.ndarray:
     return np.where(counts.max(0) > 0, counts.argmax(0), len(SCRIPTS) - 1)
 
 
-def fertility(texts: pa.Array, table) -> dict[str, np.ndarray]:
-    """Tokens, byte-fallback share and token entropy of each text under one vocabulary."""
-    offsets, ids = table.encode(texts)
-    n = len(texts)
+def fertility(table: ChunkTable, offsets: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+    """Tokens, byte-fallback share and token entropy of each text, from its ids under one vocabulary."""
+    n = len(offsets) - 1
     sizes = np.diff(offsets)
     newline = table.processor.encode("\n")[-1]
     fallback = _per_text(table.is_byte[ids] & (ids != newline), offsets)
@@ -154,54 +159,60 @@ def fertility(texts: pa.Array, table) -> dict[str, np.ndarray]:
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _token_counter(name: str, data: bytes) -> Callable[[str], int]:
-    """Counts a word's tokens under a rank file (``.tiktoken``) or a ``tokenizers`` file (``.json``)."""
+def _token_starts(name: str, data: bytes) -> Callable[[str], np.ndarray]:
+    """Where each token of a text begins, in bytes, under a rank file (``.tiktoken``) or ``tokenizers`` file (``.json``)."""
     if name.endswith(".tiktoken"):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
         encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return lambda word: len(encoding.encode_ordinary(f" {word}"))
+        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        sizes[list(ranks.values())] = list(map(len, ranks))
+
+        def starts(text: str) -> np.ndarray:
+            size = sizes[encoding.encode_to_numpy(text)]
+            return np.cumsum(size) - size
+
+        return starts
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(data.decode())
     tokenizer.encode_special_tokens = True
-    return lambda word: len(tokenizer.encode(f" {word}", add_special_tokens=False))
 
+    def starts_by_character(text: str) -> np.ndarray:
+        characters = np.array([a for a, _ in tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
+        lead = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+        return np.flatnonzero(lead)[characters]
 
-class WordTokens(dict):
-    """Place of each distinct word in a table of its tokens under several vocabularies."""
+    return starts_by_character
 
-    def __init__(self, files: list[tuple[str, bytes]]):
-        self.counters = [_token_counter(*file) for file in files]
-        self._empty()
 
-    def _empty(self) -> None:
-        self.clear()
-        self._new: list[bytes] = []
-        self._counts = np.zeros((0, len(self.counters)), np.int64)
-
-    def __missing__(self, word: bytes) -> int:
-        place = self[word] = len(self)
-        self._new.append(word)
-        return place
+class FitTable(ChunkTable):
+    """A chunk table that also holds the tokens of each chunk's words under other vocabularies."""
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """Tokens of each text's words, with a column for each vocabulary."""
-        if len(self) > TABLE_CHUNKS:
-            self._empty()
-        places = []
-        for text in texts.to_pylist():
-            words = (text or "").encode().split()
-            places.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-        if self._new:
-            new = [[count(word) for count in self.counters] for word in map(bytes.decode, self._new)]
-            self._counts = np.concatenate([self._counts, np.array(new, np.int64)])
-            self._new = []
-        return np.array([self._counts[p].sum(0) for p in places]).reshape(len(places), len(self.counters))
+    def __init__(self, model: bytes, others: list[tuple[str, bytes]]):
+        self.others = [_token_starts(*file) for file in others]
+        super().__init__(model)
 
-
-_word_tokens: dict[tuple[str, ...], WordTokens] = {}
+    def _empty(self) -> None:
+        super()._empty()
+        self._counts = np.zeros((0, len(self.others)), np.int32)
+
+    def _segment_new(self) -> None:
+        super()._segment_new()
+        # words never share a token, so all new ones are encoded as one text
+        words = [" " + " ".join(chunk.split()) for chunk in self._new]
+        text = "".join(word for word in words if word != " ")
+        ends = np.cumsum([len(word.encode()) if word != " " else 0 for word in words])
+        counts = np.zeros((len(words), len(self.others)), np.int32)
+        for column, starts in enumerate(self.others):
+            counts[:, column] = np.diff(np.searchsorted(starts(text), np.concatenate([[0], ends])))
+        self._counts = np.concatenate([self._counts, counts])
+
+    def other_tokens(self, first: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Tokens of each text's words, with a column for each other vocabulary."""
+        total = np.concatenate([np.zeros((1, len(self.others)), np.int64), np.cumsum(self._counts[codes], 0, np.int64)])
+        return total[first[1:]] - total[first[:-1]]
 
 
 def measure_quality(docs: DataFrame, model_path: str, text: str = "text", vocabularies: Sequence[str] = ()) -> DataFrame:
@@ -211,22 +222,18 @@ def measure_quality(docs: DataFrame, model_path: str, text: str = "text", vocabu
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
     others = docs.sparkSession.sparkContext.broadcast([(os.path.basename(path), read_model(path)) for path in vocabularies])
-    paths = tuple(vocabularies)
+    paths = (model_path, *vocabularies)
 
     def prepare():
-        table = chunk_table(model.value)
-        if paths and paths not in _word_tokens:
-            _word_tokens.clear()
-            _word_tokens[paths] = WordTokens(others.value)
+        table = kept_table(paths, lambda: FitTable(model.value, others.value))
 
         def measure(texts: pa.Array) -> list[pa.Array]:
-            base, fit = base_counts(texts), fertility(texts, table)
+            chunks = table.codes(texts)
+            base, fit = base_counts(texts), fertility(table, *table.ids(*chunks))
             per_token = base["word_chars"] / np.maximum(fit["n_tokens"], 1)
             whole = [pa.array(v, pa.int64()) for v in (*base.values(), fit["n_tokens"])]
             real = [pa.array(v, pa.float64()) for v in (per_token, fit["byte_share"], fit["token_entropy"])]
-            fits = np.zeros((len(texts), 0))
-            if paths:
-                fits = base["word_chars"][:, None] / np.maximum(_word_tokens[paths].count(texts), 1)
+            fits = base["word_chars"][:, None] / np.maximum(table.other_tokens(*chunks), 1)
             script = pa.array(np.array(SCRIPTS, object)[dominant_script(texts)], pa.string())
             return [*whole, *real, script, pa.array(fits.tolist(), pa.list_(pa.float64()))]
 
@@ -315,4 +322,8 @@ def quality_rules(
         alone &= fit < limit(place)
     odd = (variety < limit(1)) | (variety > limit(3))
     misfit = (F.col("chars_per_token") < limit(0)) & odd | (F.col("byte_share") > limit(2)) | alone
+    least = F.lit(LEAST_ELSEWHERE)
+    for script, characters in LEAST_CHARS_PER_TOKEN.items():
+        least = F.when(F.col("script") == script, characters).otherwise(least)
+    misfit = F.when(limit(0).isNull(), F.col("chars_per_token") < least).otherwise(misfit)
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(misfit, F.lit(False)))

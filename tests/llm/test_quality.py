@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -8,7 +9,8 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from pomona.llm.quality import base_counts, dominant_script, quality_rules, SCRIPTS
+from pomona.llm.pieces import read_model
+from pomona.llm.quality import _SPLIT, SCRIPTS, FitTable, base_counts, dominant_script, quality_rules
 
 from .rows import documents, words
 
@@ -64,3 +66,38 @@ def test_random_letters_are_rejected(spark, sf001):
     others = [os.path.join(os.path.dirname(MODEL), x) for x in ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json")]
     judged = quality_rules(docs.unionByName(made), MODEL, vocabularies=others)
     assert judged.where("doc_id < 0 AND NOT base_failed AND NOT kept").count() == 20
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("n", [5, 20])
+def test_few_texts_are_judged_too(spark, n):
+    rng = random.Random(n)
+    vocabulary = "the people of this town went to see their old friends near a river and spoke about many good things".split()
+    texts = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(n - 2)]
+    # made up: shouted words with symbols, and words of random letters
+    texts.append(" ".join(f"{w.upper()}#*" for w in rng.choices(vocabulary, k=80)))
+    texts.append(" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(80)))
+    kept = {r["doc_id"] for r in quality_rules(documents(spark, texts), MODEL).where("kept").collect()}
+    assert kept == set(range(n - 2))
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR is not set")
+def test_words_are_counted_as_alone():
+    """Tokens of words that were encoded together, against each word encoded by itself."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    folder = os.path.dirname(MODEL)
+    names = ["byte_bpe_50k.tiktoken", "word_bpe_49k.json"]
+    table = FitTable(read_model(MODEL), [(name, read_model(os.path.join(folder, name))) for name in names])
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, read_model(os.path.join(folder, names[0])).splitlines())}
+    encoding = tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = Tokenizer.from_file(os.path.join(folder, names[1]))
+    rng = random.Random(6)
+    parts = ["It's", "é", "日本", "\n", " ", "  ", "42", "#!", "İ", "word", "Straße", "\t", "", "ﬁ"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(400)] + [None]
+    found = table.other_tokens(*table.codes(pa.array(texts, pa.string())))
+    for text, (by_rank, by_word) in zip(texts, found.tolist(), strict=True):
+        words = (text or "").split()
+        assert by_rank == sum(len(encoding.encode_ordinary(f" {w}")) for w in words)
+        assert by_word == sum(len(tokenizer.encode(w, add_special_tokens=False)) for w in words)

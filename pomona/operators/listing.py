@@ -32,6 +32,13 @@ LISTING_COLUMNS = ("path", "modification_time", "length", "content")
 _LENGTH_SPAN = 1 << 40
 
 
+def utc_week(time: Column | str) -> Column:
+    """The Monday on or before a time, by UTC days whatever the session's time zone."""
+    c = F.col(time) if isinstance(time, str) else time
+    days = F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days - F.pmod(days + 3, F.lit(7)))
+
+
 def content_digest(content: Column | str = "content") -> Column:
     """SHA-256 of the bytes as a 32-byte binary: the identity used for byte equality."""
     c = F.col(content) if isinstance(content, str) else content

@@ -13,6 +13,7 @@ back out as a folder tree, one file per row, from the executors.
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import pandas as pd
@@ -34,30 +35,78 @@ def scan_files(
     return reader.load(root).withColumnRenamed("modificationTime", "modification_time")
 
 
-def is_complete_image(head: bytes, tail: bytes, length: int) -> bool:
+#: The next JPEG marker in compressed data; stuffed zeros, restarts and fill bytes are no markers.
+_JPEG_MARKER = re.compile(rb"\xff+([^\x00\xd0-\xd7\xff])", re.S)
+
+
+def _png_ends(data: bytes) -> bool:
+    at = 8
+    while at + 12 <= len(data):
+        if data[at + 4 : at + 8] == b"IEND":
+            return True
+        at += 12 + int.from_bytes(data[at : at + 4], "big")
+    return False
+
+
+def _jpeg_ends(data: bytes) -> bool:
+    at = 2
+    while marker := _JPEG_MARKER.search(data, at):
+        kind, at = marker[1][0], marker.end()
+        if kind == 0xD9:
+            return True
+        if kind != 0x01:  # every other marker but this one has a length
+            if at + 2 > len(data):
+                return False
+            at += int.from_bytes(data[at : at + 2], "big")
+    return False
+
+
+def _gif_ends(data: bytes) -> bool:
+    def after_table(at: int, flags: int) -> int:
+        return at + (3 << (flags & 7) + 1 if flags & 0x80 else 0)
+
+    at = after_table(13, data[10]) if len(data) > 13 else len(data)
+    while at < len(data):
+        kind = data[at]
+        if kind == 0x3B:
+            return True
+        if kind == 0x2C and at + 10 < len(data):
+            at = after_table(at + 10, data[at + 9]) + 1
+        elif kind == 0x21:
+            at += 2
+        else:
+            return False
+        while at < len(data) and data[at]:
+            at += data[at] + 1
+        at += 1
+    return False
+
+
+def is_complete_image(data: bytes) -> bool:
     """Whether a file is a PNG, JPEG, GIF or BMP that does not break off.
 
-    ``head`` and ``tail`` are its first 64 and last 12 bytes.  Decoders fill the
-    missing part of a cut file with grey, so the end has to be looked at.
+    Decoders fill the missing part of a cut file with grey, so its parts are
+    followed to the end mark.  Bytes after that mark, as cameras and phones write
+    them, are allowed.
     """
-    if head.startswith(b"\x89PNG\r\n\x1a\n"):
-        return tail == b"\x00\x00\x00\x00IEND\xaeB`\x82"
-    if head.startswith(b"\xff\xd8\xff"):
-        return tail.endswith(b"\xff\xd9")
-    if head.startswith((b"GIF87a", b"GIF89a")):
-        return tail.endswith(b";")
-    if head.startswith(b"BM") and len(head) >= 54:
-        number = lambda at, size, signed=False: int.from_bytes(head[at : at + size], "little", signed=signed)
+    if data.startswith(b"\x89PNG\r\n\x1a\n"):
+        return _png_ends(data)
+    if data.startswith(b"\xff\xd8\xff"):
+        return _jpeg_ends(data)
+    if data.startswith((b"GIF87a", b"GIF89a")):
+        return _gif_ends(data)
+    if data.startswith(b"BM") and len(data) >= 54:
+        number = lambda at, size, signed=False: int.from_bytes(data[at : at + size], "little", signed=signed)
         if number(30, 4):  # compressed: the header says how long the file is
-            return length >= number(2, 4)
+            return len(data) >= number(2, 4)
         row = (number(18, 4, True) * number(28, 2) + 31) // 32 * 4
-        return length >= number(10, 4) + row * abs(number(22, 4, True))
+        return len(data) >= number(10, 4) + row * abs(number(22, 4, True))
     return False
 
 
 @F.pandas_udf(BooleanType())
 def complete_file(locations: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Whether the image file at each location (an origin or a path) is complete; reads its two ends only."""
+    """Whether the image file at each location (an origin or a path) is complete."""
     from urllib.parse import unquote, urlsplit
 
     fs = None
@@ -72,10 +121,7 @@ def complete_file(locations: Iterator[pd.Series]) -> Iterator[pd.Series]:
         else:
             fs, base = _fs_and_base(location)
         with fs.open_input_file(base) as f:
-            size = f.size()
-            head = f.read(64)
-            f.seek(max(0, size - 12))
-            return is_complete_image(head, f.read(12), size)
+            return is_complete_image(f.read())
 
     for part in locations:
         yield part.map(check).astype(bool)

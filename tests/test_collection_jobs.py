@@ -111,8 +111,11 @@ def test_files_that_break_off_do_not_decode():
     from pomona.sources.files import is_complete_image
 
     bmp = b"BM" + struct.pack("<IHHI", 54 + 48, 0, 0, 54) + struct.pack("<IiiHHIIiiII", 40, 4, 4, 1, 24, 0, 0, 0, 0, 0, 0) + b"x" * 48
-    whole = [_png(1), b"\xff\xd8\xff\xe0" + b"x" * 70 + b"\xff\xd9", b"GIF89a" + b"x" * 70 + b";", bmp]
-    for data in whole:
-        check = lambda d: is_complete_image(d[:64], d[-12:], len(d))
-        assert check(data) and not check(data[:-1]) and not check(data[: len(data) // 2])
-    assert not is_complete_image(b"", b"", 0)
+    thumbnail = b"\xff\xd8\xff\xd9"
+    scan = b"\xff\xda\x00\x04ab" + b"pixels\xff\x00more\xff\xd1more"
+    jpeg = b"\xff\xd8\xff\xe1\x00\x0bEx" + thumbnail + b"abc" + scan + scan + b"\xff\xff\xd9"
+    frame = b"\x21\xf9\x04;;;;\x00" + b"\x2c" + b"\x00" * 8 + b"\x80" + b"rgbrgb" + b"\x02" + b"\x03;;;\x01;\x00"
+    gif = b"GIF89a" + b"\x01\x00\x01\x00\x80\x00\x00" + b"rgb;gb" + frame + frame + b";"
+    for data in (_png(1), jpeg, gif, bmp):
+        assert is_complete_image(data) and is_complete_image(data + b"\x00" * 16 + data[:20])
+        assert not any(is_complete_image(data[:end]) for end in range(len(data)))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pomona.functions.paths import label_from_path
 from pomona.operators import listing as L
 from pomona.operators import profile as P
+from pomona.operators.components import saved
+from pomona.operators.packages import assign_packages, store_packages
 from pomona.session import fresh_path
 from pomona.sources.tables import read_listing
 
@@ -172,3 +174,13 @@ def store_images_by_label(spark: SparkSession, tables_dir: str, out: str | None
     columns = ["path", "label", "modification_time", "length", "content"]
     store_by_label(files.withColumn("label", label_from_path("path")).select(*columns), out)
     return spark.read.parquet(out).select(*columns)
+
+
+def split_into_work_packages(
+    spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 20, root: str = COLLECTION_ROOT
+) -> DataFrame:
+    """Divide the image files into ``n`` packages of about equal bytes and store each in a folder of its own."""
+    out = out or fresh_path(spark, "work-packages")
+    packages = saved(assign_packages(_image_files(spark, tables_dir, root=root), n), "packages")
+    store_packages(_image_files(spark, tables_dir, with_content=True, root=root), packages, out)
+    return packages.select("path", "length", "package")

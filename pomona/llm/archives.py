@@ -16,9 +16,12 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,36 +76,69 @@ def iso_date(stamp: str) -> str:
         return "1970-01-01T00:00:00Z"
 
 
-def parse_arc(content: bytes, name: str) -> Iterator[dict]:
-    """The records of one ARC file; ``name`` and the place in the file make their identifiers."""
+class DamagedRecord(NamedTuple):
+    """A place in an archive that holds no whole record: the record's number in the file, and what is wrong."""
+
+    number: int
+    reason: str
+
+
+def _arc_entries(content: bytes, name: str) -> Iterator[dict | DamagedRecord]:
     stream, fields, number = _open(content), ARC_FIELDS["1"], 0
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        text = line.decode("utf-8", "replace").rstrip("\r\n")
-        if text.startswith("filedesc:"):
-            # the version block always has the five fields of version 1, or all ten
-            length = int(text.rsplit(" ", 1)[1])
-            version = stream.read(length).split(None, 1)[:1]
-            fields = ARC_FIELDS.get((version or [b"1"])[0].decode("ascii", "replace"), ARC_FIELDS["1"])
-            continue
-        url, *values = text.rsplit(" ", len(fields))
-        head = dict(zip(fields, values, strict=True))
-        block = stream.read(int(head["length"]))
-        http, payload = split_http(block)
-        number += 1
-        yield {
-            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}>",
-            "target_uri": url,
-            "ip": head["ip"],
-            "date": iso_date(head["date"]),
-            "type": "response" if http else "resource",
-            "content_type": "application/http; msgtype=response" if http else head["content_type"],
-            "payload_digest": sha1_base32(payload),
-            "payload_bytes": len(payload),
-            "http_header": http,
-            "payload": payload,
-        }
+    lost = False  # after a header that says nothing of its length, the next good one is looked for
+    try:
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            text = line.decode("utf-8", "replace").rstrip("\r\n")
+            url, *values = text.rsplit(" ", len(fields))
+            if text.startswith("filedesc:"):
+                # the version block always has the five fields of version 1, or all ten
+                url, *values = text.rsplit(" ", 1)
+            if not values or not re.fullmatch("[0-9]{1,18}", values[-1]) or (len(values) < len(fields) and url[:9] != "filedesc:"):
+                if not lost:
+                    number += 1
+                    yield DamagedRecord(number, "header")
+                lost = True
+                continue
+            lost = False
+            length = int(values[-1])
+            block = stream.read(length)
+            if url.startswith("filedesc:"):
+                version = block.split(None, 1)[:1]
+                fields = ARC_FIELDS.get((version or [b"1"])[0].decode("ascii", "replace"), ARC_FIELDS["1"])
+                continue
+            number += 1
+            if len(block) < length:
+                yield DamagedRecord(number, "cut short")
+                return
+            head = dict(zip(fields, values, strict=True))
+            http, payload = split_http(block)
+            yield {
+                "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}>",
+                "target_uri": url,
+                "ip": head["ip"],
+                "date": iso_date(head["date"]),
+                "type": "response" if http else "resource",
+                "content_type": "application/http; msgtype=response" if http else head["content_type"],
+                "payload_digest": sha1_base32(payload),
+                "payload_bytes": len(payload),
+                "http_header": http,
+                "payload": payload,
+            }
+    except (EOFError, OSError, zlib.error):  # the compressed file itself is cut or damaged
+        yield DamagedRecord(number + 1, "compression")
+
+
+def parse_arc(content: bytes, name: str) -> Iterator[dict]:
+    """The whole records of one ARC file; ``name`` and the place in the file make their identifiers."""
+    return (entry for entry in _arc_entries(content, name) if isinstance(entry, dict))
+
+
+def _parse_damaged(content: bytes, name: str) -> Iterator[dict]:
+    for entry in _arc_entries(content, name):
+        if isinstance(entry, DamagedRecord):
+            yield {"file": name, "number": entry.number, "reason": entry.reason, "payload_bytes": 0}
 
 
 def parse_warc(content: bytes, name: str = "") -> Iterator[dict]:
@@ -157,10 +193,20 @@ def _read_archives(spark: SparkSession, path: str, parse, schema: str, payload:
 
 
 def read_arc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """Records of all ARC files in a folder (``ARC_SCHEMA``); ``payload=False`` leaves the payloads out."""
+    """Whole records of all ARC files in a folder (``ARC_SCHEMA``); ``payload=False`` leaves the payloads out."""
     return _read_archives(spark, path, parse_arc, ARC_SCHEMA, payload)
 
 
+def damaged_arc(spark: SparkSession, path: str) -> DataFrame:
+    """``file, number, reason`` for what ``read_arc`` leaves out.
+
+    ``header``: a header line lacks fields or a length, and all up to the next good one
+    is lost; ``cut short``: the file ends before the declared length; ``compression``:
+    a compressed file is cut or damaged, and what follows is lost.
+    """
+    return _read_archives(spark, path, _parse_damaged, "file string, number long, reason string", True)
+
+
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
     """Records of all WARC files in a folder (``WARC_SCHEMA``), revisits with their original's digest and size."""
     return _read_archives(spark, path, parse_warc, WARC_SCHEMA, payload)

@@ -41,6 +41,22 @@ _INLINE = frozenset(
     " strike strong sub sup time tt u var wbr".split()
 )
 _NESTED = frozenset("div section center table".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | frozenset(
+    "address article aside blockquote details dialog div dl fieldset figure footer form header hr main menu nav ol p"
+    " pre section table ul".split()
+)
+_HOLDERS = _BLOCKS - {"p", "hr"} | {"tbody", "thead", "tfoot"}
+#: Elements whose end tag may be missing: the start tags that end them, and the end tags of what holds them.
+_ENDED_BY = {
+    "p": (_BLOCKS, _HOLDERS | {"li", "dt", "dd", "td", "th", "tr"}),
+    "li": ({"li"}, _HOLDERS),
+    "dt": ({"dt", "dd"}, _HOLDERS),
+    "dd": ({"dt", "dd"}, _HOLDERS),
+    "tr": ({"tr", "tbody", "tfoot"}, _HOLDERS),
+    "td": ({"td", "th", "tr"}, _HOLDERS | {"tr"}),
+    "th": ({"td", "th", "tr"}, _HOLDERS | {"tr"}),
+}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Words in class names, ids and roles of elements that are not the article.
@@ -52,13 +68,20 @@ _OTHER = frozenset(
     " footer contentinfo copyright share sharing social related recommended newsletter subscribe signup login search".split()
 )
 _OUTSIDE_ARTICLE = frozenset("header masthead".split())
+#: Words that may stand beside these in a label.  Others, as in ``category-social``, tell what the text is about.
+_BESIDE = frozenset(
+    "main site page post posts article articles content entry blog global primary secondary left right top bottom upper"
+    " lower mobile desktop bar box list links link buttons button icons block blocks area section container wrapper wrap"
+    " inner outer row column col item items body text title form info panel group slot unit zone strip media user reader"
+    " more read latest popular stories story news the and to us box header head layer message dialog table image".split()
+)
 
 
 def _is_other(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds something else than the article."""
     if name in _APART or (name == "header" and not in_article):
         return True
-    if name in ("html", "body", "main") or not attributes.strip(" />"):
+    if name in ("html", "body", "main") or name in _HEADINGS or not attributes.strip(" />"):
         return False
     for key, *values in _attribute.findall(attributes):
         key = key.lower()
@@ -73,9 +96,9 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
             continue
         for label in value.split():
             words = re.findall(r"[a-z]+", label)
-            if words and words[0] not in ("no", "has", "with", "without"):
-                if not _OTHER.isdisjoint(words) or (not in_article and not _OUTSIDE_ARTICLE.isdisjoint(words)):
-                    return True
+            other = _OTHER if in_article else _OTHER | _OUTSIDE_ARTICLE
+            if not other.isdisjoint(words) and all(word in other or word in _BESIDE for word in words):
+                return True
     return False
 
 
@@ -159,21 +182,28 @@ def page_lines(page: str) -> list[Line]:
                 at = end.end() if end else len(page)
             continue
         if skip:
-            if name == skip:
+            if skip in _ENDED_BY:
+                if depth == 1 and name in _ENDED_BY[skip][closing]:
+                    skip = ""  # its end tag is missing, and this tag belongs to what follows
+                elif depth == 1 and closing and name == skip:
+                    skip = ""
+                    continue
+                elif name in _HOLDERS:
+                    depth += -1 if closing else 1
+            elif name == skip:
                 depth += -1 if closing else 1
                 if not depth:
                     skip = ""
+                    continue
             elif name in ("article", "main") and not closing and skip not in ("aside", "dialog"):
                 skip = ""  # an unclosed element before the article
             if skip:
                 continue
-            if closing:
-                continue
         if name in _VOID:
             add(" ")
             continue
         if not closing and _is_other(name, rest[:-1], article > 0):
-            if name not in _INLINE:
+            if name not in _INLINE and name not in ("td", "th"):
                 end_line()
             skip, depth = name, 1
             continue

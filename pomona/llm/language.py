@@ -145,11 +145,15 @@ def identify_languages(
     ``max_rows_per_language`` of each language are used.  ``languages`` lists the
     languages that the text needs with their shares, the largest first, and
     ``score`` is the share of ``lang_pred``.  A null text or one without a letter
-    gets ``und``, no languages and score 0.
+    gets ``und``, no languages and score 0, and so do all without rows to learn
+    from.  New columns replace columns of the same names.
     """
     names, profiles = train_profiles(sample_per_class(labelled, lang, key, max_rows_per_language), text, lang)
+    fields = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
     if not names:
-        raise ValueError("no labelled text to learn languages from")
+        plain = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in ("lang_pred", "score", "languages")])
+        nothing = F.array().cast("array<struct<lang: string, share: double>>")
+        return plain.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "languages": nothing})
     shared = docs.sparkSession.sparkContext.broadcast((np.array(names, object), profiles))
 
     def prepare():
@@ -178,5 +182,4 @@ def identify_languages(
 
         return predict
 
-    fields = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
     return with_text_columns(docs, text, fields, prepare, slice_bytes=max(1 << 16, (8 << 20) // len(names)))

@@ -238,12 +238,14 @@ def score_toxicity(
     fitted on about ``max_rows_per_class`` of each, of at most
     ``max_training_chars`` characters; as the keys are chosen first, only the
     texts of the sample leave their tasks.  Scoring reads every text whole; a
-    null text is scored like an empty one.
+    null text is scored like an empty one.  Without any label every score is 0.
+    New columns replace columns of the same names.
     """
     usable = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
     share = usable.agg(F.avg("toxic")).first()[0]
     if share is None:
-        raise ValueError("no labelled text to learn toxicity from")
+        plain = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in ("score", "predicted")])
+        return plain.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     sample = sample_per_class(usable, "toxic", "key", max_rows_per_class)
     texts = docs.where(F.length(text) <= max_training_chars).select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = texts.join(F.broadcast(sample), "key").select("key", "text", "toxic").toArrow()

@@ -3,7 +3,7 @@ from __future__ import annotations
 import gzip
 import os
 
-from pomona.llm.archives import convert_arc, iso_date, parse_warc, read_arc, read_warc, sha1_base32
+from pomona.llm.archives import convert_arc, damaged_arc, iso_date, parse_warc, read_arc, read_warc, sha1_base32
 
 
 def arc(version: int, records: list[tuple[str, str, bytes]]) -> bytes:
@@ -57,3 +57,30 @@ def test_dates_and_files_without_records():
     assert iso_date("19990102") == "1999-01-02T00:00:00Z"
     assert iso_date("unknown") == iso_date("") == "1970-01-01T00:00:00Z"
     assert list(parse_warc(b"")) == []
+
+
+def test_damaged_archives_are_listed_and_the_rest_is_converted(spark, scratch):
+    """Archives damaged on purpose."""
+    os.mkdir(f"{scratch}/arc")
+    good = [(f"http://{i}/", "2001", HTTP + b"page %d" % i) for i in range(4)]
+    whole = arc(1, good)
+    files = {
+        "no length": whole.replace(b"http://1/ 192.0.2.1 2001 text/html 5", b"http://1/ 192.0.2.1 2001 text/html x"),
+        "field missing": whole.replace(b"http://2/ 192.0.2.1 2001 text/html ", b"http://2/ 2001 "),
+        "cut": whole[:-5],
+        "cut.gz": gzip.compress(whole[:300], mtime=0) + gzip.compress(whole[300:], mtime=0)[:-12],
+        "no archive": b"\x00\xff" * 50,
+        "empty": b"",
+    }
+    for name, data in files.items():
+        with open(f"{scratch}/arc/{name}", "wb") as f:
+            f.write(data)
+    damaged = {(r["file"].rsplit("/", 1)[1], r["number"], r["reason"]) for r in damaged_arc(spark, f"{scratch}/arc").collect()}
+    assert {x for x in damaged if x[0] != "cut.gz"} == {
+        ("no length", 2, "header"), ("field missing", 3, "header"), ("cut", 4, "cut short"), ("no archive", 1, "header")
+    }
+    assert [x[2] for x in damaged if x[0] == "cut.gz"] == ["compression"]
+    convert_arc(spark, f"{scratch}/arc", f"{scratch}/warc")
+    found = read_warc(spark, f"{scratch}/warc")
+    assert found.where("type = 'response'").count() == 4
+    assert found.count() == read_arc(spark, f"{scratch}/arc").count() >= 3 + 3 + 3

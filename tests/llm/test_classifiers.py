@@ -48,3 +48,13 @@ def test_toxicity_of_unseen_texts(spark):
     assert sum(found[i]["predicted"] == labels[i] for i in range(500, 800)) >= 290
     assert found[900]["predicted"] == found[901]["predicted"] == 0
     assert found[902]["predicted"] == 1  # near the end of a long text
+
+
+def test_without_labels_every_text_gets_the_defined_answer(spark):
+    docs = spark.createDataFrame([(1, "some text", "x"), (2, None, "x")], "doc_id long, text string, Score string")
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    assert [(r["score"], r["predicted"]) for r in score_toxicity(docs, labels).collect()] == [(0.0, 0)] * 2
+    assert score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
+    known = spark.createDataFrame([], "doc_id long, text string, lang string")
+    found = identify_languages(docs, known).collect()
+    assert [(r["lang_pred"], r["score"], r["languages"]) for r in found] == [("und", 0.0, [])] * 2

@@ -49,6 +49,34 @@ def test_long_and_unclosed_attribute_values():
     assert main_text("<b a=\">\" " * 100_000 + "c='").count(">") == 0  # no tag of it ends outside quotes
 
 
+def test_labels_that_name_a_topic_keep_the_text():
+    """Class names and ids as blogs write them."""
+    for attributes in (
+        "class='post-12 post type-post category-social tag-banner comments-open'", "class='has-sidebar no-comments'",
+        "id='social-policy'", "class='tag-cookies category-ad-tech'",
+    ):
+        for name in ("article", "div"):
+            page = f"<div class=site-nav>Menu</div><{name} {attributes}><h1 id=social class=banner>Title</h1><p>Text of it.</p></{name}><footer>Imprint</footer>"
+            assert main_text(page) == "Title\n\nText of it.", page
+    for label in ("share-buttons", "comment-list", "related posts", "cookie_notice", "site-footer", "widget", "ad-slot-top"):
+        assert main_text(f"<article><p>Text.</p><div class='{label}'>Other</div><p>More.</p></article>") == "Text.\n\nMore."
+
+
+def test_removed_elements_without_an_end_tag():
+    cases = {
+        "<p class=ad>Buy<p>One.</p><p>Two.": "One.\n\nTwo.",
+        "<p class=ad>Buy <b>now</b><h2>One.</h2>Two.": "One.\n\nTwo.",
+        "<div><p class=ad>Buy</div>One.": "One.",
+        "<ul><li>One.<li class=share>Share<ul><li>this<li>that</ul><li>Two.</ul>Three.": "One.\n\nTwo.\n\nThree.",
+        "<ul><li>One.<li class=share><div><p>Share</div></ul>Two.": "One.\n\nTwo.",
+        "<dl><dt>One.<dd class=ad>Buy<dt>Two.</dl>": "One.\n\nTwo.",
+        "<table><tr class=ad><td>Buy</td><td>now</td><tr><td>One.<td class=ad>Buy<td>Two.</table>Three.": "One. Two.\n\nThree.",
+        "<ul><li class=comment><article class=post><p>Great!</article></ul><p>One.": "One.",
+    }
+    for page, text in cases.items():
+        assert main_text(f"<article>{page}</article>") == text, page
+
+
 def test_broken_and_empty_pages():
     assert [main_text(x) for x in ("", "<", "<p", "<script>x", "plain < text", "<!-- x", "<p>a</p")] == [
         "", "<", "", "", "plain < text", "", "a",

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
+import time
 from collections.abc import Callable
 
 import numpy as np
@@ -26,6 +28,9 @@ MARKER = "▁"
 TABLE_CHUNKS = 600_000
 TABLE_CHARACTERS = 8_000_000
 
+#: Seconds after its last use that a worker keeps a table; tasks of other jobs need the memory.
+IDLE_SECONDS = 3
+
 _word_end = re.compile(r"(?<=[^ ]) ")
 _tables: dict[tuple, ChunkTable] = {}
 
@@ -36,6 +41,7 @@ class ChunkTable(dict):
     def __init__(self, model: bytes):
         import sentencepiece
 
+        self.last_use = time.monotonic()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         probe = "ﬁ  Ａ\t́ "
@@ -79,6 +85,7 @@ class ChunkTable(dict):
 
     def codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(first, codes): text ``i`` has the chunks ``codes[first[i]:first[i + 1]]``; null counts as empty."""
+        self.last_use = time.monotonic()
         if len(self) > TABLE_CHUNKS or self._characters > TABLE_CHARACTERS:
             self._empty()
         codes, counts = [], np.zeros(len(texts), np.int64)
@@ -104,12 +111,22 @@ class ChunkTable(dict):
         return self.ids(*self.codes(texts))
 
 
+def _drop_unused() -> None:
+    while _tables:
+        time.sleep(1)
+        if all(time.monotonic() - table.last_use > IDLE_SECONDS for table in list(_tables.values())):
+            _tables.clear()
+
+
 def kept_table(key: tuple, make: Callable[[], ChunkTable]) -> ChunkTable:
-    """The table known by ``key``, kept by this worker between tasks; it keeps one table at a time."""
-    if key not in _tables:
+    """The table known by ``key``, kept by this worker between the tasks that use it; it keeps one at a time."""
+    table = _tables.get(key)
+    if table is None:
         _tables.clear()
-        _tables[key] = make()
-    return _tables[key]
+        table = _tables[key] = make()
+        threading.Thread(target=_drop_unused, daemon=True).start()
+    table.last_use = time.monotonic()
+    return table
 
 
 def chunk_table(model: bytes) -> ChunkTable:

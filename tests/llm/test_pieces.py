@@ -31,3 +31,16 @@ def test_empty_table_and_null_ids(spark):
     assert encode_pieces(documents(spark, []), MODEL).count() == 0
     nulls = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
     assert {r["doc_id"]: r["decoded"] for r in decode_pieces(nulls, MODEL).collect()} == {1: None, 2: ""}
+
+
+def test_an_unused_table_is_let_go(monkeypatch):
+    import time
+
+    from pomona.llm import pieces
+
+    monkeypatch.setattr(pieces, "IDLE_SECONDS", 0.5)
+    table = pieces.chunk_table(read_model(MODEL))
+    assert pieces.chunk_table(read_model(MODEL)) is table
+    time.sleep(3)
+    assert not pieces._tables
+    assert pieces.chunk_table(read_model(MODEL)) is not table

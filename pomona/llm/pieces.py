@@ -25,8 +25,8 @@ from pomona.llm.frames import with_text_columns
 MARKER = "▁"
 
 #: Distinct chunks a worker remembers, and their characters; a full table is emptied and filled anew.
-TABLE_CHUNKS = 600_000
-TABLE_CHARACTERS = 8_000_000
+TABLE_CHUNKS = 300_000
+TABLE_CHARACTERS = 4_000_000
 
 #: Seconds after its last use that a worker keeps a table; tasks of other jobs need the memory.
 IDLE_SECONDS = 3

@@ -49,6 +49,9 @@ class Bands:
     min_texts: int = 20
 
 
+#: Quartiles of so many texts are uncertain, so all distances are doubled; with more texts the surplus shrinks.
+FEW_TEXTS = 20
+
 #: Least characters per token in a script without a band.  A vocabulary may not know a script other than the
 #: Latin one, and then takes up to four bytes for each letter.
 LEAST_CHARS_PER_TOKEN = {"latin": 1.7}
@@ -299,7 +302,8 @@ def quality_rules(
     for row in collect_bounded(groups, 10_000, "languages and scripts"):
         kind = "tongue" if row["tongue"] is not None else "script"
         if row[kind] is not None:
-            below = lambda low, middle, high, times: middle - times * max((high - low) / 1.349, abs(middle) / 50)
+            few = 1 + FEW_TEXTS / row["n"]
+            below = lambda low, middle, high, times: middle - few * times * max((high - low) / 1.349, abs(middle) / 50)
             lowest[kind, row[kind]] = (
                 below(*row["chars_per_token"], bands.chars_per_token),
                 below(*row["variety"], bands.token_entropy),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,14 @@ from pomona.llm.words import SLICE_BYTES, text_slices
 from pomona.session import ship_package
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; workers outlive their tasks, and allocators keep what they once had."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
+
+
 def with_text_columns(
     docs: DataFrame,
     text: str,
@@ -41,6 +50,7 @@ def with_text_columns(
                 columns = [c.slice(row, len(part)) for c in batch.columns]
                 added = compute(part, *columns[len(names) + 1 :])
                 yield pa.RecordBatch.from_arrays(columns[: len(names)] + added, names + new.names)
+            give_back_memory()
 
     source = docs.select(*[docs[f"`{n}`"] for n in names], docs[text].alias("__text"), *also)
     return source.mapInArrow(run, StructType(kept + list(new)))

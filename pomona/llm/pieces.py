@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pomona.llm.frames import with_text_columns
+from pomona.llm.frames import give_back_memory, with_text_columns
 
 MARKER = "▁"
 
@@ -28,6 +28,9 @@ MARKER = "▁"
 TABLE_CHUNKS = 300_000
 TABLE_CHARACTERS = 4_000_000
 
+#: Bytes of text encoded at once; what a slice needs beside the table grows with it.
+ENCODED_BYTES = 1 << 18
+
 #: Seconds after its last use that a worker keeps a table; tasks of other jobs need the memory.
 IDLE_SECONDS = 3
 
@@ -116,6 +119,7 @@ def _drop_unused() -> None:
         time.sleep(1)
         if all(time.monotonic() - table.last_use > IDLE_SECONDS for table in list(_tables.values())):
             _tables.clear()
+            give_back_memory()
 
 
 def kept_table(key: tuple, make: Callable[[], ChunkTable]) -> ChunkTable:
@@ -156,7 +160,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
 
         return encode
 
-    return with_text_columns(docs, text, f"`{ids}` array<int>", prepare)
+    return with_text_columns(docs, text, f"`{ids}` array<int>", prepare, ENCODED_BYTES)
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

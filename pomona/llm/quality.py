@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.frames import with_text_columns
-from pomona.llm.pieces import ChunkTable, kept_table, read_model
+from pomona.llm.pieces import ENCODED_BYTES, ChunkTable, kept_table, read_model
 from pomona.llm.words import BYTE_VALUES, NOT_SPACE, WordBlock, mix, range_hashes, whole_windows, window_hashes
 from pomona.session import collect_bounded, fresh_path
 
@@ -249,6 +249,7 @@ def measure_quality(docs: DataFrame, model_path: str, text: str = "text", vocabu
         " chars_per_token double, byte_share double, token_entropy double, script string,"
         " other_fits array<double>",
         prepare,
+        ENCODED_BYTES,
     )
 
 

@@ -505,17 +505,58 @@ def _best_k(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
+#: Items whose exact neighbours show how many cells an approximate search needs.
+PROBE_QUERIES = 256
+
+
+def _probes_for_recall(cells: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many nearest cells hold the share ``recall`` of true neighbours, measured on ``PROBE_QUERIES`` items.
+
+    Those items are compared with all others in one pass; each task keeps the best ``k`` of each.
+    """
+    sample = cells.select("path", "unit", "proj").orderBy(F.xxhash64("path")).limit(PROBE_QUERIES).toPandas()
+    if len(sample) < 2:
+        return 1
+    bc = cells.sparkSession.sparkContext.broadcast((sample["path"].to_numpy(), np.stack(sample["unit"].to_numpy())))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, queries = bc.value
+        kept = np.full((len(names), k), -np.inf), np.full((len(names), k), -1)
+        for part in batches:
+            if len(part) == 0:
+                continue
+            sims = queries @ np.stack(part["unit"].to_numpy()).T
+            sims[names[:, None] == part["path"].to_numpy()[None, :]] = -np.inf
+            cell = np.broadcast_to(part["cell"].to_numpy(), sims.shape)
+            sims, cell = np.hstack([kept[0], sims]), np.hstack([kept[1], cell])
+            top = np.argpartition(-sims, k - 1, axis=1)[:, :k]
+            kept = np.take_along_axis(sims, top, 1), np.take_along_axis(cell, top, 1)
+        row, place = np.nonzero(np.isfinite(kept[0]))
+        yield pd.DataFrame({"query": row, "similarity": kept[0][row, place], "cell": kept[1][row, place]})
+
+    found = cells.select("path", "unit", "cell").mapInPandas(best, "query int, similarity double, cell int")
+    order = Window.partitionBy("query").orderBy(F.desc("similarity"))
+    true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "cell").toPandas()
+    distances = np.concatenate([d for _, d in _distances(np.stack(sample["proj"].to_numpy()), centres)])
+    own = distances[true["query"], true["cell"]]
+    needed = np.sort((distances[true["query"]] < own[:, None]).sum(axis=1) + 1)
+    return int(needed[math.ceil(recall * len(needed)) - 1])
+
+
 def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, candidates: int = 4096,
-        block_rows: int = 2048, route_dims: int = 64) -> DataFrame:
+        block_rows: int = 2048, route_dims: int = 64, recall: float = 0.95) -> DataFrame:
     """Each item's ``k`` most similar other items: ``path, rank, neighbor_path, similarity``.
 
     The approximate search compares an item with its ``probes`` nearest cells,
-    and with more of them until ``candidates`` items have been seen.
+    and with more of them until ``candidates`` items have been seen and, as measured
+    on some items, the share ``recall`` of the true neighbours is found.
     """
     ship_package(item_df.sparkSession)
     cells, centres, radii, sizes = build_cells(item_df, route_dims=route_dims)
     members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     if not exact:
+        if sizes.sum() > candidates:  # otherwise all cells are searched
+            probes = max(probes, _probes_for_recall(cells, centres, k, recall))
         routed = _route_cells(cells, centres, radii, sizes, probes=(probes, candidates))
         found = _best_k(_block_search(routed, members, k, None, block_rows), k)
     else:

@@ -76,6 +76,19 @@ def test_approx_knn_recall(spark, sf01):
     assert recall >= 0.9
 
 
+def test_approx_knn_recall_without_clusters(spark):
+    vecs = np.random.default_rng(3).normal(size=(6000, 32))
+    rows = [(f"p{i:05}", "x", v.tolist()) for i, v in enumerate(vecs)]
+    table = spark.createDataFrame(rows, "path string, label string, features array<float>")
+    found = S.knn(S.items(table, dim=32), 5, exact=False).toPandas()
+    u = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    sims = u @ u.T
+    np.fill_diagonal(sims, -np.inf)
+    want = {(i, j) for i, row in enumerate(np.argpartition(-sims, 4, axis=1)[:, :5]) for j in row}
+    got = set(zip(found["path"].str[1:].astype(int), found["neighbor_path"].str[1:].astype(int)))
+    assert len(got) == len(found) and len(got & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("block_rows", [2048, 16])
 def test_near_duplicates_match_brute_force(spark, sf01, block_rows):
     paths, labels, vecs = _items(sf01)

@@ -67,7 +67,7 @@ def moments_of(features: DataFrame, col: str = "features", dim: int = EMBEDDING_
     """Moments of the valid embeddings in one pass.
 
     Each task folds its rows into one buffer; buffers are merged ``fan_in`` at a
-    time, so no task and not the driver receives more than that many.
+    time down to one, so no task receives more than that many and the driver one.
     """
     ship_package(features.sparkSession)
 
@@ -90,7 +90,7 @@ def moments_of(features: DataFrame, col: str = "features", dim: int = EMBEDDING_
     valid = features.where(is_valid_embedding(col, dim)).select(F.col(col).cast("array<double>").alias("x"))
     level = valid.mapInPandas(fold, "m binary")
     parts = level.rdd.getNumPartitions()
-    while parts > fan_in:
+    while parts > 1:
         parts = -(-parts // fan_in)
         level = level.repartition(parts).mapInPandas(merge, "m binary")
     total = Moments.none(dim)

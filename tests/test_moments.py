@@ -27,6 +27,15 @@ def test_merged_moments_equal_those_of_all_rows(spark, scratch):
         Moments.of(rows[:1]).covariance()
 
 
+def test_moments_reach_the_driver_merged(spark, monkeypatch):
+    rows = np.random.default_rng(4).standard_normal((90, 3))
+    table, received = _table(spark, rows, 9), []
+    pull = type(table).toLocalIterator
+    monkeypatch.setattr(type(table), "toLocalIterator", lambda df: (received.append(r) or r for r in pull(df)))
+    assert moments_of(table, dim=3).n == 90
+    assert len(received) == 1
+
+
 def test_weekly_fits_equal_fits_over_all_rows_so_far(spark, scratch):
     rng = np.random.default_rng(2)
     sizes = {"2026-01-05": 1, "2026-01-12": 30, "2026-01-19": 40}

@@ -12,7 +12,7 @@ pixels, so the shuffle carries 32 bytes per image instead of the pixels.
 from __future__ import annotations
 
 from itertools import combinations
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions.paths import label_from_path, origin_to_path
-from pomona.functions.pixels import MODEL_SIZE, resize_bicubic, scale_to_unit, to_rgb
+from pomona.functions.pixels import MODEL_SIZE, model_input, resize_bicubic, scale_to_unit, to_rgb
 from pomona.operators.components import connected_components, saved
 from pomona.session import ship_package
 
@@ -40,25 +40,32 @@ def _rows(part: pd.DataFrame):
     return zip(part["data"].to_numpy(), part["height"].to_numpy(), part["width"].to_numpy(), part["nChannels"].to_numpy())
 
 
-def _rgb_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-    for part in batches:
-        yield pd.Series([to_rgb(d, int(h), int(w), int(c)).tobytes() for d, h, w, c in _rows(part)], dtype=object)
+#: Pixels whose results a worker holds at a time; an image counts as one of the network's input size at least.
+SLICE_PIXELS = 1 << 20
 
 
-def _resized_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-    for part in batches:
-        yield pd.Series(
-            [resize_bicubic(to_rgb(d, int(h), int(w), int(c)), MODEL_SIZE, MODEL_SIZE).tobytes() for d, h, w, c in _rows(part)],
-            dtype=object,
-        )
+def _per_image(compute: Callable[[bytes, int, int, int], object]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Series]]:
+    """``compute(data, height, width, channels)`` for each image, a few images at a time.
 
+    Results are several times larger than the pixels they come from, so those of a
+    whole Arrow batch are never held at once.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for part in batches:
+            pixels = np.maximum(part["height"].to_numpy("int64") * part["width"].to_numpy("int64"), MODEL_SIZE**2)
+            cuts = np.flatnonzero(np.diff(np.cumsum(pixels) // SLICE_PIXELS)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(part)]):
+                rows = _rows(part.iloc[start:end])
+                yield pd.Series([compute(d, int(h), int(w), int(c)) for d, h, w, c in rows], dtype=object)
+
+    return run
 
-def _unit_tensor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-    for part in batches:
-        yield pd.Series(
-            [scale_to_unit(to_rgb(d, int(h), int(w), int(c))).reshape(-1) for d, h, w, c in _rows(part)],
-            dtype=object,
-        )
+
+_rgb_bytes = _per_image(lambda *image: to_rgb(*image).tobytes())
+_resized_bytes = _per_image(lambda *image: resize_bicubic(to_rgb(*image), MODEL_SIZE, MODEL_SIZE).tobytes())
+_unit_tensor = _per_image(lambda *image: scale_to_unit(to_rgb(*image)).reshape(-1))
+_model_tensor = _per_image(lambda *image: model_input(*image).reshape(-1))
 
 
 def _channel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,13 +211,6 @@ def pixel_rows(images: DataFrame, image: str = "image") -> DataFrame:
     )
 
 
-def _model_tensor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-    from pomona.functions.pixels import model_input
-
-    for part in batches:
-        yield pd.Series([model_input(d, int(h), int(w), int(c)).reshape(-1) for d, h, w, c in _rows(part)], dtype=object)
-
-
 model_tensor_udf = F.pandas_udf(_model_tensor, T.ArrayType(T.FloatType()))
 
 

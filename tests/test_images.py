@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pomona.functions.pixels import resize_bicubic, resize_weights
+from pomona.operators import images
 from pomona.plans import decoded as D
 from pomona.plans import decoded_sql as S
 from tests.oracle import assert_same, duck
@@ -185,3 +187,16 @@ def test_column_forms(spark, data_root):
         assert len(r["t"]) == r["h"] * r["w"] * 3
     nested = spark.createDataFrame([([[1.0, 2.0], [3.0]],)], "a array<array<double>>")
     assert nested.select(IM.flatten_tensor("a")).first()[0] == [1.0, 2.0, 3.0]
+
+
+def _same_images(n, side=200):
+    return pd.DataFrame({"height": side, "width": side, "nChannels": 3, "data": [bytes([i]) * (side * side * 3) for i in range(n)]})
+
+
+def test_pixel_results_come_a_few_images_at_a_time():
+    for compute, values in ((images._unit_tensor, 200 * 200 * 3), (images._rgb_bytes, 200 * 200 * 3), (images._model_tensor, 224 * 224 * 3)):
+        parts = list(compute(iter([_same_images(60), _same_images(0)])))
+        assert max(map(len, parts)) <= 30
+        found = [x for part in parts for x in part]
+        assert len(found) == 60 and {len(x) for x in found} == {values}
+        assert [x[0] for x in found] == sorted(x[0] for x in found)

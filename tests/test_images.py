@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from pomona.functions.pixels import resize_bicubic, resize_weights
-from pomona.operators import images
+from pomona.operators import embedding, images
 from pomona.plans import decoded as D
 from pomona.plans import decoded_sql as S
 from tests.oracle import assert_same, duck
@@ -200,3 +200,17 @@ def test_pixel_results_come_a_few_images_at_a_time():
         found = [x for part in parts for x in part]
         assert len(found) == 60 and {len(x) for x in found} == {values}
         assert [x[0] for x in found] == sorted(x[0] for x in found)
+
+
+def test_embeddings_come_a_few_images_at_a_time(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(embedding.F, "pandas_udf", lambda f, schema: made.append(f) or (lambda column: column))
+    wide = embedding.FactoryBackbone(lambda: lambda x: x.reshape(len(x), -1), output_dim=224 * 224 * 3)
+    embedding.embed_column(spark, "image", wide, batch_size=4)
+    rows = _same_images(10)
+    rows.loc[4:8, "height"] = -1  # images that did not decode
+    parts = list(made[0](iter([rows])))
+    assert [len(part) for part in parts] == [4, 4, 2]
+    found = [x for part in parts for x in part]
+    assert [x is None for x in found] == [False] * 4 + [True] * 5 + [False]
+    assert found[9][0] == np.float32(9 / 127.5 - 1)

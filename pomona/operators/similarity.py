@@ -176,6 +176,13 @@ def label_outliers(item_df: DataFrame, m: int = 3) -> DataFrame:
     return ranked.select("label", "rank", "path", "similarity")
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow batches, at most ``rows`` at a time."""
+    for part in batches:
+        for start in range(0, len(part), rows):
+            yield part.iloc[start : start + rows]
+
+
 def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20, checkpoint_every: int = 4) -> DataFrame:
     """k-means started with one centre per label at its centroid.
 
@@ -196,9 +203,8 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20, checkpoint_e
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             c = bc_centres.value
             c2 = (c * c).sum(axis=1)
-            for part in batches:
-                if len(part) == 0:
-                    continue
+            # a few rows at a time, so that vectors and distances of a whole Arrow batch are never held twice
+            for part in _slices(batches):
                 x = np.stack(part["vec"].to_numpy())
                 d2 = (x * x).sum(axis=1)[:, None] - 2.0 * x @ c.T + c2[None, :]
                 best = np.argmin(d2, axis=1)
@@ -242,9 +248,7 @@ def kmeans_from_centroids(item_df: DataFrame, max_rounds: int = 20, checkpoint_e
 
     def to_final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = bc.value
-        for part in batches:
-            if len(part) == 0:
-                continue
+        for part in _slices(batches):
             x = np.stack(part["vec"].to_numpy())
             cl = part["cluster"].to_numpy()
             yield pd.DataFrame({"path": part["path"].to_numpy(), "cluster": cl,

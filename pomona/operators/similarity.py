@@ -7,16 +7,17 @@ Items whose vector is all zeros are left out.  Similarity is cosine.
 Nearest-neighbour search never materialises pairs as rows.  Items are put in
 *cells* (k-means over unit vectors), each cell keeps its centre and radius, and
 a search compares a block of queries with a block of a cell's members as one
-matrix product inside an Arrow-batched group, emitting only each query's best
+matrix product inside an Arrow batch, emitting only each query's best
 ``k`` (or the pairs above a threshold).  Blocks are capped at ``block_rows``
 members and queries, so a cell holding a third of all items is split across
 many tasks instead of landing in one.
 
-* exact search: each query first searches its own cell; its k-th distance then
-  bounds which other cells can still hold a closer item (triangle inequality
-  on centre distance minus radius), and only those are searched;
-* approximate search: each query searches its ``probes`` nearest cells;
-* threshold search (near duplicates): cells within the distance threshold.
+* exact search: cells are stored as packed blocks, and each item's k-th distance
+  within its own block bounds which other cells can still hold a closer item
+  (triangle inequality on centre distance minus radius); blocks of such cells are
+  compared, read from storage rather than shuffled;
+* threshold search (near duplicates): the same over cells within the distance threshold;
+* approximate search: each query searches its ``probes`` nearest cells.
 
 Class-level operators (centroids, nearest centroid, k-means from centroids)
 hold one vector per label on the driver; the label count is checked against
@@ -325,6 +326,7 @@ def build_cells(
     cell, centre_dist``; centres and radii are in the projected space.
     """
     spark = item_df.sparkSession
+    item_df = cut_lineage(item_df.select("path", "label", "unit"))  # read several times below
     n = item_df.count()
     first = item_df.select(F.size("unit").alias("d")).first()
     dim = int(first["d"]) if first else 1
@@ -389,13 +391,101 @@ def build_cells(
     return cells, centres, radii, sizes
 
 
-def _block_search(
-    queries: DataFrame, members: DataFrame, k: int | None, threshold: float | None, block_rows: int
-) -> DataFrame:
+def _best_rows(sims: np.ndarray, qid: np.ndarray, mid: np.ndarray, k: int, floor: np.ndarray) -> pd.DataFrame:
+    """Each query's best ``k`` members with at least its ``floor`` of similarity, ties by path."""
+    rank_pos = np.empty(len(mid), dtype=np.int64)
+    rank_pos[np.argsort(mid.astype(str), kind="stable")] = np.arange(len(mid))
+    out_q, out_n, out_s = [], [], []
+    for i in np.flatnonzero(sims.max(axis=1) >= floor):
+        row = sims[i]
+        cut = max(floor[i], np.partition(row, -k)[-k]) if k < len(row) else floor[i]
+        cand = np.flatnonzero((row >= cut) & np.isfinite(row))
+        best = cand[np.lexsort((rank_pos[cand], -row[cand]))][:k]
+        out_q.extend([qid[i]] * len(best))
+        out_n.extend(mid[best])
+        out_s.extend(row[best])
+    return _found(out_q, out_n, out_s)
+
+
+def _found(queries, neighbours, similarities) -> pd.DataFrame:
+    return pd.DataFrame({
+        "qpath": pd.Series(queries, dtype=object), "npath": pd.Series(neighbours, dtype=object),
+        "similarity": pd.Series(similarities, dtype=float),
+    })
+
+
+def _blocks(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, k: int | None,
+            radius: float, block_rows: int) -> DataFrame:
+    """Cells packed into rows of about ``block_rows`` items, each with its vectors as one matrix.
+
+    ``near`` lists the cells that can hold an item within ``radius`` or, with ``k``,
+    one closer than the ``k``-th nearest of the block itself; ``floors`` keeps the
+    similarity that this one has.  Distances to centres are taken in the projected
+    space, where they are never longer.
+    """
+    spark = cells.sparkSession
+    bc = spark.sparkContext.broadcast((centres, radii))
+    counts = [(i, max(1, math.ceil(n / block_rows))) for i, n in enumerate(sizes.tolist())]
+    layout = F.broadcast(spark.createDataFrame(counts, "cell int, parts int"))
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        c, r = bc.value
+        x = np.stack(part["unit"].to_numpy())
+        floor, limit = np.full(len(x), -np.inf), np.full(len(x), radius)
+        if k is not None and len(x) > k:
+            sims = x @ x.T
+            np.fill_diagonal(sims, -np.inf)
+            floor = np.partition(sims, -k, axis=1)[:, -k] - 1e-9
+            limit = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * floor))
+        near = np.zeros(len(c), dtype=bool)
+        for start, d in _distances(np.stack(part["proj"].to_numpy()), c):
+            near |= (d - r <= limit[start : start + len(d), None] + 1e-9).any(axis=0)
+        return pd.DataFrame({
+            "block": [part["block"].iloc[0]], "cell": [part["cell"].iloc[0]], "near": [np.flatnonzero(near)],
+            "paths": [part["path"].to_numpy()], "units": [x.tobytes()], "floors": [floor],
+        })
+
+    block = F.col("cell").cast("long") * (1 << 32) + F.pmod(F.xxhash64("path"), F.col("parts"))
+    placed = cells.join(layout, "cell").select(block.alias("block"), "cell", "path", "unit", "proj")
+    schema = "block long, cell int, near array<int>, paths array<string>, units binary, floors array<double>"
+    return cut_lineage(placed.groupBy("block").applyInPandas(pack, schema))
+
+
+def _compare_blocks(blocks: DataFrame, k: int | None, threshold: float | None) -> DataFrame:
+    """``qpath, npath, similarity``: each item's best ``k`` per block, or every pair from ``threshold`` once.
+
+    Each two blocks near each other meet once, as one matrix product.  Their vectors
+    are read from the stored blocks by every task that needs them, so they are not
+    shuffled again however many cells an item has to be compared with.
+    """
+    a, b = (blocks.select([F.col(c).alias(side + c) for c in blocks.columns]) for side in "ab")
+    near = F.array_contains("anear", F.col("bcell")) | F.array_contains("bnear", F.col("acell"))
+    pairs = a.join(b.hint("shuffle_replicate_nl"), (F.col("ablock") <= F.col("bblock")) & near)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            for row in part.itertuples(index=False):
+                x, y = (np.frombuffer(u).reshape(len(p), -1) for u, p in ((row.aunits, row.apaths), (row.bunits, row.bpaths)))
+                sims, same = x @ y.T, row.ablock == row.bblock
+                if threshold is not None:
+                    i, j = np.nonzero(np.triu(sims >= threshold, 1) if same else sims >= threshold)
+                    yield _found(row.apaths[i], row.bpaths[j], sims[i, j])
+                    continue
+                if same:
+                    np.fill_diagonal(sims, -np.inf)
+                yield _best_rows(sims, row.apaths, row.bpaths, k, row.afloors)
+                if not same:
+                    yield _best_rows(sims.T, row.bpaths, row.apaths, k, row.bfloors)
+
+    columns = [side + c for side in "ab" for c in ("block", "paths", "units", "floors")]
+    return pairs.select(*columns).mapInPandas(search, "qpath string, npath string, similarity double")
+
+
+def _block_search(queries: DataFrame, members: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Compare routed queries (``qpath, qunit, cell``) with the members of each cell.
 
     Returns ``qpath, npath, similarity`` rows: each query's best ``k`` per block
-    (ties by path), or every pair at or above ``threshold``.  Each cell's members
+    (ties by path).  Each cell's members
     and queries are split into blocks of about ``block_rows``; every member
     block meets every query block of its cell in one grouped task.
     """
@@ -434,71 +524,38 @@ def _block_search(
         sims = qx @ mx.T
         sims[qid[:, None] == mid[None, :]] = -np.inf
         out_q, out_n, out_s = [], [], []
-        if threshold is not None:
-            ii, jj = np.nonzero(sims >= threshold)
-            return pd.DataFrame({"qpath": qid[ii], "npath": mid[jj], "similarity": sims[ii, jj]})
-        kk = min(k, len(mid))
-        order_key = np.argsort(mid.astype(str), kind="stable")
-        rank_pos = np.empty(len(mid), dtype=np.int64)
-        rank_pos[order_key] = np.arange(len(mid))
-        for i in range(len(qid)):
-            row = sims[i]
-            if kk < len(row):
-                cut = np.partition(row, -kk)[-kk]
-                cand = np.nonzero(row >= cut)[0]
-            else:
-                cand = np.arange(len(row))
-            cand = cand[np.isfinite(row[cand])]
-            best = cand[np.lexsort((rank_pos[cand], -row[cand]))][:kk]
-            out_q.extend([qid[i]] * len(best))
-            out_n.extend(mid[best])
-            out_s.extend(row[best])
-        return pd.DataFrame({"qpath": out_q, "npath": out_n, "similarity": out_s})
+        return _best_rows(sims, qid, mid, k, np.full(len(qid), -np.inf))
 
     return both.groupBy("cell", "mb", "qb").applyInPandas(search, "qpath string, npath string, similarity double")
 
 
-def _route_cells(cells: DataFrame, centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray,
-                 bound_col: str | None = None, fixed_bound: float | None = None,
-                 probes: tuple[int, int] | None = None) -> DataFrame:
-    """For each query, the cells it must search: ``qpath, qunit, cell``.
+def _route_cells(cells: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: tuple[int, int]) -> DataFrame:
+    """For each query, the nearest cells, which it searches: ``qpath, qunit, cell``.
 
-    Distances to centres are taken in the projected space; since projecting
-    never lengthens a distance, ``max(|q - c| - radius, 0)`` there bounds the
-    full-space distance to every member of the cell from below.  ``probes`` asks
-    for the nearest cells instead: at least so many, holding at least so many items.
-    Only paths and cells leave the routing; vectors are joined afterwards.
+    At least ``probes[0]`` cells, holding at least ``probes[1]`` items.  Only paths
+    and cells leave the routing; vectors are joined afterwards.
     """
     spark = cells.sparkSession
-    bc = spark.sparkContext.broadcast((centres, radii, sizes))
+    bc = spark.sparkContext.broadcast((centres, sizes))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c, r, n = bc.value
+        c, n = bc.value
         for part in batches:
             if len(part) == 0:
                 continue
-            own = part["cell"].to_numpy()
             for start, d in _distances(np.stack(part["proj"].to_numpy()), c):
                 chosen = []
-                for i, row in enumerate(d, start):
-                    if probes is not None:
-                        order = np.argsort(row, kind="stable")
-                        enough = int(np.searchsorted(np.cumsum(n[order]), probes[1])) + 1
-                        chosen.append(order[: max(probes[0], enough)])
-                        continue
-                    bound = fixed_bound if fixed_bound is not None else part[bound_col].iloc[i]
-                    near = np.maximum(row - r, 0.0) <= bound + 1e-9
-                    if fixed_bound is None:
-                        near[own[i]] = False
-                    chosen.append(np.flatnonzero(near))
+                for row in d:
+                    order = np.argsort(row, kind="stable")
+                    enough = int(np.searchsorted(np.cumsum(n[order]), probes[1])) + 1
+                    chosen.append(order[: max(probes[0], enough)])
                 paths = part["path"].to_numpy()[start : start + len(d)]
                 yield pd.DataFrame({
                     "qpath": np.repeat(paths, [len(x) for x in chosen]),
                     "cell": np.concatenate(chosen).astype(np.int32),
                 })
 
-    cols = ["path", "proj", "cell"] + ([bound_col] if bound_col else [])
-    routed = cells.select(*cols).mapInPandas(route, "qpath string, cell int")
+    routed = cells.select("path", "proj").mapInPandas(route, "qpath string, cell int")
     return routed.join(cells.select(F.col("path").alias("qpath"), F.col("unit").alias("qunit")), "qpath")
 
 
@@ -557,25 +614,15 @@ def knn(item_df: DataFrame, k: int = 5, exact: bool = True, probes: int = 3, can
     """
     ship_package(item_df.sparkSession)
     cells, centres, radii, sizes = build_cells(item_df, route_dims=route_dims)
-    members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     if not exact:
+        members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
         if sizes.sum() > candidates:  # otherwise all cells are searched
             probes = max(probes, _probes_for_recall(cells, centres, k, recall))
-        routed = _route_cells(cells, centres, radii, sizes, probes=(probes, candidates))
-        found = _best_k(_block_search(routed, members, k, None, block_rows), k)
+        routed = _route_cells(cells, centres, sizes, (probes, candidates))
+        found = _best_k(_block_search(routed, members, k, block_rows), k)
     else:
-        own = cells.select(F.col("path").alias("qpath"), F.col("unit").alias("qunit"), "cell")
-        first = _best_k(_block_search(own, members, k, None, block_rows), k)
-        first = cut_lineage(first)
-        # k-th distance so far bounds the cells that can still hold a closer item
-        kth = first.groupBy("qpath").agg(F.count("*").alias("_n"), F.min("similarity").alias("_s"))
-        bound = F.when(F.col("_n") >= k, F.sqrt(F.greatest(F.lit(0.0), 2.0 - 2.0 * F.col("_s")))).otherwise(F.lit(2.0))
-        with_bound = cells.join(kth.withColumnRenamed("qpath", "path"), "path", "left").withColumn(
-            "_bound", F.coalesce(bound, F.lit(2.0))
-        )
-        routed = _route_cells(with_bound, centres, radii, sizes, "_bound")
-        more = _block_search(routed, members, k, None, block_rows)
-        found = _best_k(first.select("qpath", "npath", "similarity").unionByName(more), k)
+        blocks = _blocks(cells, centres, radii, sizes, k, 2.0, block_rows)
+        found = _best_k(_compare_blocks(blocks, k, None), k)
     return found.select(F.col("qpath").alias("path"), "rank", F.col("npath").alias("neighbor_path"), "similarity")
 
 
@@ -586,11 +633,9 @@ def pairs_above(item_df: DataFrame, threshold: float, block_rows: int = 2048) ->
     """
     ship_package(item_df.sparkSession)
     cells, centres, radii, sizes = build_cells(item_df)
-    members = cells.select("cell", F.col("path").alias("npath"), F.col("unit").alias("nunit"))
     radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
-    routed = _route_cells(cells, centres, radii, sizes, fixed_bound=radius)
-    found = _block_search(routed, members, None, threshold - 1e-12, block_rows)
-    ordered = found.where(F.col("qpath") < F.col("npath")).dropDuplicates(["qpath", "npath"])
+    found = _compare_blocks(_blocks(cells, centres, radii, sizes, None, radius, block_rows), None, threshold - 1e-12)
+    ordered = found.select(F.least("qpath", "npath").alias("qpath"), F.greatest("qpath", "npath").alias("npath"), "similarity")
     labels = cells.select("path", "label")
     return (
         ordered.join(labels.withColumnRenamed("path", "qpath").withColumnRenamed("label", "la"), "qpath")

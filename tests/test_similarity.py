@@ -107,6 +107,15 @@ def test_near_duplicates_match_brute_force(spark, sf01, block_rows):
         assert r["same_label"] == (lab[r["path_a"]] == lab[r["path_b"]])
 
 
+@pytest.mark.parametrize("search", [lambda it: S.knn(it, 2), lambda it: S.pairs_above(it, 0.9)], ids=["nearest", "pairs"])
+def test_exact_searches_do_not_shuffle_vectors(spark, search):
+    rows = [(f"p{i}", "x", v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(50, 8)))]
+    found = search(S.items(spark.createDataFrame(rows, "path string, label string, features array<float>"), dim=8))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("unit" in line or "cell" in line)]
+
+
 def test_centroid_reports(spark, sf01):
     paths, labels, vecs = _items(sf01)
     names = sorted(set(labels), key=lambda s: s.encode())

@@ -116,6 +116,14 @@ def test_exact_searches_do_not_shuffle_vectors(spark, search):
     assert not [line for line in plan.splitlines() if "Exchange" in line and ("unit" in line or "cell" in line)]
 
 
+def test_batches_are_assigned_a_few_rows_at_a_time():
+    import pandas as pd
+
+    parts = list(S._slices(iter([pd.DataFrame({"vec": range(1200)}), pd.DataFrame({"vec": []})])))
+    assert [len(part) for part in parts] == [512, 512, 176]
+    assert [v for part in parts for v in part["vec"]] == list(range(1200))
+
+
 def test_centroid_reports(spark, sf01):
     paths, labels, vecs = _items(sf01)
     names = sorted(set(labels), key=lambda s: s.encode())

@@ -35,6 +35,8 @@ ARC_FIELDS = {
     "2": ("ip", "date", "content_type", "status", "checksum", "location", "offset", "file", "length"),
 }
 _BATCH_BYTES = 8 << 20
+#: Writer options for archives that are compressed quickly; they are somewhat larger than at the default level.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 ARC_SCHEMA = (
@@ -279,4 +281,5 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order=None,
 
     # a WARC record ends with two line breaks, which is what separates the lines written here
     lines = records.mapInArrow(write, "value binary").select(F.col("value").cast("string").alias("value"))
-    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_path)
+    # at the default level, compression alone takes half the time of a conversion
+    lines.write.option("lineSep", "\r\n\r\n").options(**FAST_GZIP).text(warc_path)

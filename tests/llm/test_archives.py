@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from pathlib import Path
 
 from pomona.llm.archives import convert_arc, damaged_arc, iso_date, parse_warc, read_arc, read_warc, sha1_base32
 
@@ -45,6 +46,21 @@ def test_both_versions_become_warc(spark, scratch):
     assert rows["http://e/"]["payload_bytes"] == 0
 
 
+def test_archives_are_compressed_at_the_fastest_level(spark, scratch):
+    os.mkdir(f"{scratch}/arc")
+    # made-up pages of words that repeat, so that levels differ
+    pages = [b" ".join(b"word%d" % (i * j % 997) for j in range(3000)) for i in range(1, 40)]
+    with open(f"{scratch}/arc/1.arc", "wb") as f:
+        f.write(arc(1, [(f"http://{i}/", "2001", HTTP + page) for i, page in enumerate(pages)]))
+    convert_arc(spark, f"{scratch}/arc", f"{scratch}/warc")
+    sizes = {0: 0, 1: 0, 6: 0}
+    for part in Path(f"{scratch}/warc").glob("part-*.gz"):
+        stored = part.read_bytes()
+        for level in sizes:
+            sizes[level] += len(gzip.compress(gzip.decompress(stored), level) if level else stored)
+    assert abs(sizes[0] - sizes[1]) < abs(sizes[0] - sizes[6])
+
+
 def test_smallest_payloads_can_stay_responses(spark, scratch):
     os.mkdir(f"{scratch}/arc")
     with open(f"{scratch}/arc/1.arc", "wb") as f:

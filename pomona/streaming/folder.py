@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +24,18 @@ class Arrivals:
     broken: int = 0
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Look up a batch's files in a few tasks for each core; by default every file is a task of its own."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -69,5 +82,6 @@ def watch_folder(
         counts.seen += seen.get["seen"]
         counts.broken += seen.get["broken"]
 
-    run_until_caught_up(arrived.writeStream.foreachBatch(take_in), checkpoint)
+    with _few_listing_tasks(spark):
+        run_until_caught_up(arrived.writeStream.foreachBatch(take_in), checkpoint)
     return counts

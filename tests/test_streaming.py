@@ -4,8 +4,10 @@ import os
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pomona.streaming import arrivals as A
+from pomona.streaming.folder import watch_folder
 
 ROOT = "file:/data/produce/Test"
 SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -60,3 +62,18 @@ def test_daily_counts_take_late_files(spark, scratch):
     got["day"] = pd.to_datetime(got["window_start"]).dt.strftime("%Y-%m-%d")
     assert dict(zip(got["day"], got["n_files"])) == {"2026-01-01": 3, "2026-01-02": 1}
     assert dict(zip(got["day"], got["n_bytes"])) == {"2026-01-01": 14, "2026-01-02": 2}
+
+
+def test_watching_a_folder_needs_no_task_for_each_file(spark, scratch):
+    os.makedirs(f"{scratch}/photos/Plum")
+    for i in range(200):  # made up for the test: files that are no images
+        with open(f"{scratch}/photos/Plum/{i}.jpg", "wb") as f:
+            f.write(b"x")
+    stages = lambda: {i: s.numTasks for i in range(20_000) if (s := tracker.getStageInfo(i))}
+    tracker = spark.sparkContext.statusTracker()
+    before = stages()
+    out = [f"{scratch}/{name}" for name in ("features", "broken", "checkpoint")]
+    found = watch_folder(spark, f"{scratch}/photos", *out, lambda: F.array(F.lit(0.0).cast("float")))
+    assert (found.seen, found.broken) == (200, 200)
+    new = [n for i, n in stages().items() if i not in before]
+    assert new and max(new) <= 4 * spark.sparkContext.defaultParallelism

@@ -69,11 +69,15 @@ def test_watching_a_folder_needs_no_task_for_each_file(spark, scratch):
     for i in range(200):  # made up for the test: files that are no images
         with open(f"{scratch}/photos/Plum/{i}.jpg", "wb") as f:
             f.write(b"x")
-    stages = lambda: {i: s.numTasks for i in range(20_000) if (s := tracker.getStageInfo(i))}
     tracker = spark.sparkContext.statusTracker()
-    before = stages()
+
+    def last_stage():
+        spark.range(1).collect()
+        return max(i for job in tracker.getJobIdsForGroup() for i in tracker.getJobInfo(job).stageIds)
+
+    first = last_stage()
     out = [f"{scratch}/{name}" for name in ("features", "broken", "checkpoint")]
     found = watch_folder(spark, f"{scratch}/photos", *out, lambda: F.array(F.lit(0.0).cast("float")))
     assert (found.seen, found.broken) == (200, 200)
-    new = [n for i, n in stages().items() if i not in before]
-    assert new and max(new) <= 4 * spark.sparkContext.defaultParallelism
+    tasks = [stage.numTasks for i in range(first, last_stage()) if (stage := tracker.getStageInfo(i))]
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism

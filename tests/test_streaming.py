@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pomona.sources.files import decode_bytes
 from pomona.streaming import arrivals as A
 from pomona.streaming.folder import watch_folder
 
@@ -64,6 +65,37 @@ def test_daily_counts_take_late_files(spark, scratch):
     assert dict(zip(got["day"], got["n_bytes"])) == {"2026-01-01": 14, "2026-01-02": 2}
 
 
+def _contents(spark, out):
+    return {r["path"].rsplit("/", 1)[1]: bytes(r["content"]) for r in A.read_result(spark, out).collect()}
+
+
+def test_files_are_embedded_once_from_their_first_row(spark, scratch):
+    out = os.path.join(scratch, "out")
+    keep = lambda rows, target, _: rows.write.mode("overwrite").parquet(target)
+    _run(spark, scratch, lambda s, ck: A.extract(s, ROOT, out, ck, keep))
+    assert A.read_result(spark, out).count() == 4
+    assert _contents(spark, out) == {"a.jpg": b"abc", "b.jpg": b"abcd", "c.jpg": b"ab", "f.jpg": b"abcdefg"}
+
+
+def test_first_row_of_a_batch_does_not_depend_on_row_order(spark, scratch):
+    # made-up rewrites: the earliest row comes last, and it is there twice with other bytes
+    rows = [(f"{ROOT}/Fig/g.jpg", _ts(day), len(data), data) for day, data in ((3, b"a"), (2, b"xyz"), (2, b"xy"))]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    keep = lambda batch, target, _: batch.write.mode("overwrite").parquet(target)
+    A.extract(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing"), ROOT, f"{scratch}/out", f"{scratch}/ck", keep)
+    assert _contents(spark, f"{scratch}/out") == {"g.jpg": b"xy"}
+
+
+def test_small_files_share_decoding_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    n = 4 * cores * 32 + 100
+    # made up for the test: files that are no images
+    rows = spark.range(n).select(F.format_string(f"{ROOT}/Fig/%d.jpg", "id").alias("path"), F.lit(b"x").alias("content"))
+    images = decode_bytes(spark, rows, ROOT, f"{scratch}/staged")
+    assert images.rdd.getNumPartitions() <= 4 * cores
+    assert images.where("image.height = -1").count() == n
+
+
 def test_watching_a_folder_needs_no_task_for_each_file(spark, scratch):
     os.makedirs(f"{scratch}/photos/Plum")
     for i in range(200):  # made up for the test: files that are no images

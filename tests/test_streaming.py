@@ -86,6 +86,14 @@ def test_first_row_of_a_batch_does_not_depend_on_row_order(spark, scratch):
     assert _contents(spark, f"{scratch}/out") == {"g.jpg": b"xy"}
 
 
+def test_rejected_files_are_judged_once_at_their_first_row(spark, scratch):
+    out = os.path.join(scratch, "out")
+    short = lambda rows: rows.where(F.length("content") < 3).select("path")
+    _run(spark, scratch, lambda s, ck: A.quarantine(s, ROOT, out, ck, short))
+    got = sorted((r["path"].rsplit("/", 1)[1], r["reason"], r["length"]) for r in A.read_result(spark, out).collect())
+    assert got == [(".d.jpg", "hidden", 2), ("c.jpg", "undecodable", 2), ("e.jpg", "empty", 0)]
+
+
 def test_small_files_share_decoding_tasks(spark, scratch):
     cores = spark.sparkContext.defaultParallelism
     n = 4 * cores * 32 + 100
